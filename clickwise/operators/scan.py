@@ -5,8 +5,9 @@ dependent. ``Window.orderBy(seq)`` without a partition would pull every row into
 task, and ``Window.partitionBy(user)`` would pull a hot user's rows into one task.
 Both are avoided with a two-level scan:
 
-1. rows are cut into ranges of the order column (``seq`` ranges of bounded size);
-2. one aggregate per range is computed with a map-side partial aggregate;
+1. rows are cut into ranges of the order (``seq`` ranges of bounded size, quantile
+   ranges of event time, or one range per file);
+2. one aggregate per range is computed, with a map-side partial aggregate;
 3. the exclusive prefix over those per-range values (a small table whose size is
    bounded by rows / range size) is computed and joined back;
 4. inside each range an ordinary window finishes the prefix row by row.
@@ -19,71 +20,110 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per seq range. A range is sorted inside one task, so it must fit a
+# Target rows per order range. A range is sorted inside one task, so it must fit a
 # task comfortably; the number of ranges (rows / this) bounds the carry table.
 DEFAULT_ROWS_PER_RANGE = 4_000_000
-# Keys with more rows than this are split into seq ranges.
+# Keys with more rows than this are split into order ranges.
 DEFAULT_MAX_GROUP_ROWS = 4_000_000
 # Carry tables up to this many rows are broadcast; beyond it they are shuffle-joined.
 BROADCAST_CARRY_ROWS = 1_000_000
+# Upper bound on quantile ranges, which also bounds the split list held on the driver.
+MAX_QUANTILE_RANGES = 100_000
+
+RANGE_COL = "_rng"
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def _combine(fn: str, carry: Column, local: Column) -> Column:
-    if fn == "max":
-        return F.greatest(carry, local)
-    if fn == "min":
-        return F.least(carry, local)
-    return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
+@dataclass(frozen=True)
+class Ranged:
+    """A frame with a ``_rng`` column that cuts the order into ranges.
+
+    ``ranges`` bounds the number of distinct ranges and ``rows`` is the row count, both
+    known when the plan is built; they size the carry table."""
+
+    df: DataFrame
+    ranges: int
+    rows: int
 
 
-def order_ranges(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[Column, int, int]:
-    """An expression giving each row its range of ``order_col``, the number of ranges
-    and the number of rows.
+def seq_ranges(df: DataFrame, order_col: str = "seq", rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Ranged:
+    """Cut a unique integer order column into equal-width ranges.
 
-    One small aggregate (min, max and count of the order column) sizes the ranges so
-    that there are about ``rows / rows_per_range`` of them. The order column must be
-    unique, so no range holds more rows than its width.
-    """
+    One small aggregate (min, max and count) sizes the ranges so that there are about
+    rows / rows_per_range of them. Values are unique, so no range holds more rows than
+    its width."""
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n:
-        return F.lit(0).cast("long"), 1, 0
+        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, 0)
     ranges = max(1, math.ceil(n / rows_per_range))
     width = max(1, (hi - lo) // ranges + 1)
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"), ranges, n
+    rng = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return Ranged(df.withColumn(RANGE_COL, rng), ranges, n)
+
+
+def quantile_ranges(
+    df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, rel_error: float = 0.001
+) -> Ranged:
+    """Cut a numeric order column at approximate quantiles, so that ranges hold similar
+    row counts even when values cluster (event times with a few broken clocks).
+
+    Equal values always share a range, so ties never straddle two ranges."""
+    n = df.where(F.col(order_col).isNotNull()).count()
+    ranges = min(MAX_QUANTILE_RANGES, max(1, math.ceil(n / rows_per_range)))
+    if ranges == 1:
+        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, n)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.approxQuantile(order_col, probs, rel_error)))
+    splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
+    tmp = "_rng_in"
+    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=RANGE_COL, handleInvalid="keep").transform(
+        df.withColumn(tmp, F.col(order_col).cast("double"))
+    )
+    return Ranged(bucketed.drop(tmp).withColumn(RANGE_COL, F.col(RANGE_COL).cast("long")), len(splits), n)
 
 
-def running(
-    df: DataFrame,
-    value: Column,
-    fn: str,
-    out: str,
+def value_ranges(df: DataFrame, range_expr: Column, ranges_bound: int, rows: int) -> Ranged:
+    """Use an existing order-consistent column (such as a file name) as the range."""
+    return Ranged(df.withColumn(RANGE_COL, range_expr), ranges_bound, rows)
+
+
+def _combine(fn: str, carry: Column, local: Column) -> Column:
+    if fn == "max":
+        return F.greatest(carry, local)
+    if fn == "min":
+        return F.least(carry, local)
+    return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
+
+
+def running_many(
+    ranged: Ranged,
+    specs: Sequence[tuple[Column, str, str]],
     *,
-    order_col: str = "seq",
+    order_cols: Sequence[str],
     keys: Sequence[str] = (),
     inclusive: bool = True,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Add ``out``: ``fn`` (max, min or sum) of ``value`` over the rows of the same
-    ``keys`` that come before this row in ``order_col`` order (and this row itself
-    when ``inclusive``). Nulls are skipped; with no such row the result is null.
-
-    ``order_col`` must be unique. ``value`` may be a struct, for "max by" scans.
-    """
-    agg = _AGGS[fn]
+    """Add one column per ``(value, fn, out)`` spec: ``fn`` (max, min or sum) of ``value``
+    over the rows of the same ``keys`` that come before this row in ``order_cols`` order
+    (and this row itself when ``inclusive``). Nulls are skipped; with no such row the
+    result is null. ``order_cols`` must order rows totally, and the ``_rng`` column of
+    ``ranged`` must not decrease along that order. Values may be structs ("max by")."""
     keys = list(keys)
-    rng, ranges, n = order_ranges(df, order_col, rows_per_range)
-    work = df.withColumn("_v", value).withColumn("_rng", rng)
+    df = ranged.df
+    vals = [f"_v{i}" for i in range(len(specs))]
+    work = df.select("*", *[v.alias(name) for (v, _, _), name in zip(specs, vals)])
 
     if keys:
-        # Keys whose rows fit one task keep a single window group (range -1); hot keys
-        # are split by seq range. At most rows / max_group_rows keys can be hot, so the
+        # Keys whose rows fit one task keep a single window group (null range); hot keys
+        # are split by order range. At most rows / max_group_rows keys can be hot, so the
         # broadcast list of hot keys has a proven size bound.
         hot = (
             work.groupBy(*keys)
@@ -94,38 +134,65 @@ def running(
         cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
         work = (
             work.join(F.broadcast(hot), cond, "left")
-            .withColumn("_rng", F.when(F.col("_hot"), F.col("_rng")).otherwise(F.lit(-1)))
+            .withColumn(RANGE_COL, F.when(F.col("_hot"), F.col(RANGE_COL)))
             .drop("_hot", *[f"_hk{i}" for i in range(len(keys))])
         )
-        per_range = work.where(F.col("_rng") >= 0)
+        per_range = work.where(F.col(RANGE_COL).isNotNull())
     else:
         per_range = work
 
-    # Exclusive prefix over ranges: one row per (key, range), bounded by the number of
-    # ranges per hot key.
+    # Exclusive prefix over ranges: one row per (key, range).
+    before = Window.partitionBy(*keys).orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        per_range.groupBy(*keys, "_rng")
-        .agg(agg("_v").alias("_rv"))
-        .withColumn(
-            "_carry",
-            agg("_rv").over(
-                Window.partitionBy(*keys).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+        per_range.groupBy(*keys, RANGE_COL)
+        .agg(*[_AGGS[fn](v).alias(v) for (_, fn, _), v in zip(specs, vals)])
+        .select(
+            *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+            F.col(RANGE_COL).alias("_crng"),
+            *[_AGGS[fn](v).over(before).alias(f"_c{v}") for (_, fn, _), v in zip(specs, vals)],
         )
-        .select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)], F.col("_rng").alias("_crng"), "_carry")
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_rng") == F.col("_crng")]
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
+    cond.append(F.col(RANGE_COL) == F.col("_crng"))
     # The carry table has at most (number of hot keys) x ranges rows, and there are at
     # most rows / max_group_rows hot keys; broadcast it only under that proven bound.
-    carry_rows_bound = ranges * (math.ceil(n / max_group_rows) if keys else 1)
+    carry_rows_bound = ranged.ranges * (math.ceil(ranged.rows / max_group_rows) if keys else 1)
     right = F.broadcast(carry) if carry_rows_bound <= BROADCAST_CARRY_ROWS else carry
     joined = work.join(right, cond, "left").drop("_crng", *[f"_ck{i}" for i in range(len(keys))])
 
     frame_end = Window.currentRow if inclusive else -1
-    local = agg("_v").over(
-        Window.partitionBy(*keys, "_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+    inside = (
+        Window.partitionBy(*keys, RANGE_COL)
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    out = joined
+    for (_, fn, name), v in zip(specs, vals):
+        out = out.withColumn(name, _combine(fn, F.col(f"_c{v}"), _AGGS[fn](v).over(inside)))
+    return out.drop(RANGE_COL, *vals, *[f"_c{v}" for v in vals])
+
+
+def running(
+    df: DataFrame,
+    value: Column,
+    fn: str,
+    out: str,
+    *,
+    order_col: str = "seq",
+    keys: Sequence[str] = (),
+    inclusive: bool = True,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+) -> DataFrame:
+    """:func:`running_many` with one spec, ordered by a unique integer column."""
+    return running_many(
+        seq_ranges(df, order_col, rows_per_range),
+        [(value, fn, out)],
+        order_cols=[order_col],
+        keys=keys,
+        inclusive=inclusive,
+        max_group_rows=max_group_rows,
     )
-    return joined.withColumn(out, _combine(fn, F.col("_carry"), local)).drop("_v", "_rng", "_carry")
 
 
 def prior_max(
@@ -141,11 +208,5 @@ def prior_max(
     the whole table (every key). This is the event-time high mark a row meets on
     arrival; with ``inclusive`` the row's own value is included."""
     return running(
-        df,
-        F.col(value_col),
-        "max",
-        out,
-        order_col=order_col,
-        inclusive=inclusive,
-        rows_per_range=rows_per_range,
+        df, F.col(value_col), "max", out, order_col=order_col, inclusive=inclusive, rows_per_range=rows_per_range
     )
