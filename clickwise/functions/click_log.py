@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# Anchors use \z (the very end of the text): "$" would also match before a final "\r".
+CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 REASON_FIELDS = "fewer than three fields"
 REASON_TIME = "time is not a signed 64-bit integer"
@@ -25,10 +26,10 @@ def _field(fields: Column, i: int) -> Column:
 
 def parse_click_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``user_name``, ``url``, ``ts_ms`` and ``reject_reason`` (null when accepted)."""
-    fields = F.split(F.regexp_replace(F.col(value_col), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col(value_col), r",+\z", ""), ",", -1)
     return (
         lines.withColumn("_fields", fields)
-        .withColumn("_raw_time", F.regexp_replace(_field(F.col("_fields"), 2), "L$", ""))
+        .withColumn("_raw_time", F.regexp_replace(_field(F.col("_fields"), 2), r"L\z", ""))
         .withColumn(
             "ts_ms",
             F.when(F.col("_raw_time").rlike(SIGNED_DIGITS), F.expr("try_cast(_raw_time AS BIGINT)")),

@@ -110,12 +110,14 @@ def running_many(
     keys: Sequence[str] = (),
     inclusive: bool = True,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    keep_range: bool = False,
 ) -> DataFrame:
     """Add one column per ``(value, fn, out)`` spec: ``fn`` (max, min or sum) of ``value``
     over the rows of the same ``keys`` that come before this row in ``order_cols`` order
     (and this row itself when ``inclusive``). Nulls are skipped; with no such row the
     result is null. ``order_cols`` must order rows totally, and the ``_rng`` column of
-    ``ranged`` must not decrease along that order. Values may be structs ("max by")."""
+    ``ranged`` must not decrease along that order. Values may be structs ("max by").
+    With ``keep_range`` the range column stays, so that a second scan can reuse it."""
     keys = list(keys)
     df = ranged.df
     vals = [f"_v{i}" for i in range(len(specs))]
@@ -169,7 +171,8 @@ def running_many(
     out = joined
     for (_, fn, name), v in zip(specs, vals):
         out = out.withColumn(name, _combine(fn, F.col(f"_c{v}"), _AGGS[fn](v).over(inside)))
-    return out.drop(RANGE_COL, *vals, *[f"_c{v}" for v in vals])
+    out = out.drop(*vals, *[f"_c{v}" for v in vals])
+    return out if keep_range else out.drop(RANGE_COL)
 
 
 def running(
