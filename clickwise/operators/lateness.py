@@ -100,7 +100,10 @@ def close_marks(marks: DataFrame, window_ends: DataFrame, size_ms: int, delay_ms
     ends = window_ends.select(F.col("window_end_ms").alias("k")).distinct().select(
         "k", F.lit(None).cast("long").alias("m"), F.lit(True).alias("is_end")
     )
-    after = Window.orderBy(F.col("k"), F.col("is_end").desc()).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Suffix minimum as a running minimum in descending order (a running frame is linear;
+    # an unbounded-following frame would be recomputed per row). A slot sorts before an
+    # end of the same value, so the end sees it.
+    after = Window.orderBy(F.col("k").desc(), F.col("is_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     both = slots.unionByName(ends).withColumn("closing", F.min("m").over(after))
     return both.where("is_end").select(
         F.col("k").alias("window_end_ms"), (F.col("closing") - F.lit(delay_ms + 1)).alias("close_wm_ms")
@@ -109,17 +112,20 @@ def close_marks(marks: DataFrame, window_ends: DataFrame, size_ms: int, delay_ms
 
 def window_close_audit(clicks: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
     """Counted clicks per user and tumbling window under ``delay_ms``, with the
-    watermark that closed each window (null when only the end of input closes it)."""
+    watermark that closed each window (null when only the end of input closes it).
+
+    A row counts while its window end is above ``M(previous rows) - delay``. The
+    inclusive mark ``M(row)`` gives the same answer: it differs from the previous
+    mark only when the row sets a new high, and then ``end > ts = M(row)`` holds
+    anyway. So one scan serves both the counting rule and the closing watermarks."""
     timed = clicks.where(F.col("ts_ms").isNotNull()).select("seq", "user_name", "ts_ms")
     marks = prior_max(timed, "ts_ms", "_mark", inclusive=True)
     start = last_window_start(F.col("ts_ms"), size_ms)
-    # A row counts while its window end is above M(previous rows) - delay.
     counted = (
-        prior_max(timed, "ts_ms", "_prior")
-        .where(F.col("user_name").isNotNull())
+        marks.where(F.col("user_name").isNotNull())
         .withColumn("window_start_ms", start)
         .withColumn("window_end_ms", start + F.lit(size_ms))
-        .where(F.col("_prior").isNull() | (F.col("window_end_ms") > F.col("_prior") - F.lit(delay_ms)))
+        .where(F.col("window_end_ms") > F.col("_mark") - F.lit(delay_ms))
         .groupBy("user_name", "window_start_ms", "window_end_ms")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

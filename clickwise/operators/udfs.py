@@ -48,7 +48,8 @@ def flat_map(
             rows = []
             for rec in _records(pdf):
                 rows.extend(fn(rec))
-            yield pd.DataFrame.from_records(rows, columns=names)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(run, out_schema)
 
@@ -74,7 +75,9 @@ def map_partitions(df: DataFrame, make: Callable[[], TaskFunction], schema: T.St
         worker.setup(index)
         try:
             for pdf in batches:
-                yield worker.apply(pdf, index)
+                out = worker.apply(pdf, index)
+                if len(out):
+                    yield out
         finally:
             worker.teardown()
 
@@ -116,8 +119,9 @@ def map_sorted_groups(
                 group.append(rec)
             if out:
                 yield pd.DataFrame.from_records(out, columns=names)
-        if group:
-            yield pd.DataFrame.from_records(fn(group), columns=names)
+        last = fn(group) if group else []
+        if last:
+            yield pd.DataFrame.from_records(last, columns=names)
 
     return (
         df.repartition(*[F.col(k) for k in keys])
@@ -192,7 +196,8 @@ def aggregate_by_key(df: DataFrame, key: str, agg: Accumulator, schema: T.Struct
             for rec in _records(pdf):
                 k = rec[key]
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), rec)
-        yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
+        if accs:
+            yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
 
     def merge(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
         acc = agg.create()
