@@ -11,17 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwise.operators.scan import (
     DEFAULT_MAX_GROUP_ROWS,
     DEFAULT_ROWS_PER_RANGE,
     Ranged,
+    prior_max,
     quantile_ranges,
     running_many,
 )
+from clickwise.operators.udfs import map_sorted_groups
 
 ORDER = ["ts_ms", "seq"]
 
+SESSION_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("cnt", T.LongType()),
+        T.StructField("session_start_ms", T.LongType()),
+        T.StructField("session_end_ms", T.LongType()),
+    ]
+)
+
 
 def with_session_start(
     clicks: DataFrame,
@@ -64,3 +76,54 @@ def session_paths(sessioned: DataFrame) -> DataFrame:
     return sessioned.groupBy("user_name", "session_start_ms").agg(
         F.transform(steps, lambda s: s["url"]).alias("urls")
     )
+
+
+def merge_sessions_in_arrival_order(rows: list[dict], gap_ms: int, delay_ms: int) -> list[dict]:
+    """Sessions of one user's kept rows (dicts with ts_ms and prior_max, in seq order).
+
+    A row covers ``[ts, ts + gap)`` and merges with every session of the user that
+    overlaps or touches it and is still open on its arrival (``end > M - delay``);
+    closed sessions are final, so a late row may start a new, overlapping session."""
+    sessions: list[list[int]] = []
+    for r in rows:
+        ts, mark = r["ts_ms"], r["prior_max"]
+        lo, hi = ts, ts + gap_ms
+        hit = [s for s in sessions if (mark is None or s[1] > mark - delay_ms) and s[0] <= hi and lo <= s[1]]
+        for s in hit:
+            sessions.remove(s)
+        sessions.append(
+            [min([lo] + [s[0] for s in hit]), max([hi] + [s[1] for s in hit]), 1 + sum(s[2] for s in hit)]
+        )
+    user = rows[0]["user_name"]
+    return [{"user_name": user, "cnt": c, "session_start_ms": a, "session_end_ms": b} for a, b, c in sessions]
+
+
+def watermark_sessions(
+    clicks: DataFrame,
+    gap_ms: int,
+    delay_ms: int = 0,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Clicks per user session, where a session closes once the high mark of all
+    clicks passes its end and clicks arriving for a closed span are dropped.
+
+    Rows are dropped when ``ts + gap <= M - delay`` (``M`` the largest time among earlier
+    clicks of every user). Kept rows whose times lie more than ``gap`` apart can never
+    merge, so each user's kept rows are first cut into gap islands (a distributed scan);
+    only inside an island is the merge rule applied row by row in arrival order."""
+    timed = prior_max(clicks.where(F.col("ts_ms").isNotNull()).select("seq", "user_name", "ts_ms"), rows_per_range=rows_per_range)
+    kept = timed.where(
+        F.col("user_name").isNotNull()
+        & (F.col("prior_max").isNull() | (F.col("ts_ms") + F.lit(gap_ms) > F.col("prior_max") - F.lit(delay_ms)))
+    )
+    islands = with_session_start(kept, gap_ms, rows_per_range, max_group_rows).withColumnRenamed(
+        "session_start_ms", "_island"
+    )
+    return map_sorted_groups(
+        islands.select("user_name", "_island", "seq", "ts_ms", "prior_max"),
+        ["user_name", "_island"],
+        ["seq"],
+        lambda rows: merge_sessions_in_arrival_order(rows, gap_ms, delay_ms),
+        SESSION_COUNT_SCHEMA,
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import layout as L
+from clickwise.session import table_path
+from clickwise.sources.numbers import read_sharded_numbers
 from clickwise.sources.tables import read_clicks, read_numbers
 
 
@@ -26,3 +28,8 @@ def route_by_key(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     key = F.coalesce(F.pmod(F.col("value"), F.lit(2)), F.lit(0))
     laid = L.route_by_key(numbers, key, n)
     return laid.select("seq", "value", F.spark_partition_id().alias("shard"))
+
+
+def sharded_number_source(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:
+    """The number feed read by a parallel source of two tasks, each emitting its shard."""
+    return read_sharded_numbers(spark, table_path(tables_dir, "number_feed"), shards)

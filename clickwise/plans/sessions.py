@@ -22,3 +22,11 @@ def session_url_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered URLs each user visited in each session."""
     sessioned = S.with_session_start(read_clicks(spark, tables_dir).select("seq", "user_name", "url", "ts_ms"), GAP_MS)
     return S.session_paths(sessioned).select("user_name", "session_start_ms", "urls")
+
+
+def session_user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per user session (2 s gap), sessions closing as event time passes their
+    end and clicks for closed spans dropped."""
+    return S.watermark_sessions(read_clicks(spark, tables_dir), GAP_MS).select(
+        "user_name", "cnt", "session_start_ms", "session_end_ms"
+    )
