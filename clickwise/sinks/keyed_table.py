@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def finished_versions(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the finished versions under ``path``, ascending."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +34,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Id of the last finished batch, or None for an empty table."""
-    versions = _versions(spark, path)
+    versions = finished_versions(spark, path)
     return versions[-1] if versions else None
 
 
@@ -52,7 +53,7 @@ def upsert_batch(
     table as version ``batch_id``, built from version ``batch_id - 1``."""
     spark = changes.sparkSession
     keys = list(keys)
-    done = [v for v in _versions(spark, path) if v < batch_id]
+    done = [v for v in finished_versions(spark, path) if v < batch_id]
     if done:
         previous = spark.read.schema(schema).parquet(f"{path}/v={done[-1]}")
         kept = previous.join(changes.select(*keys), keys, "left_anti")
@@ -68,7 +69,7 @@ def add_counts_batch(
     """Add per-key count increments to a keyed count table as version ``batch_id``."""
     spark = delta.sparkSession
     schema = f"{key} {dict(delta.dtypes)[key]}, {count_col} bigint"
-    done = [v for v in _versions(spark, path) if v < batch_id]
+    done = [v for v in finished_versions(spark, path) if v < batch_id]
     inc = delta.groupBy(key).agg(F.sum(count_col).cast("long").alias("_inc"))
     if done:
         previous = spark.read.schema(schema).parquet(f"{path}/v={done[-1]}")
