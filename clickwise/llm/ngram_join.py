@@ -12,9 +12,10 @@ All linked pairs are found, without comparing all pairs:
 * The boundary is the size at which subsets begin to cost more than lists of the length
   measured over the whole corpus.
 
-The sets of a list are compared exactly, in blocks of bounded size, by scanning inverted
-lists of all their elements. Each block reports a spanning forest of its links, so a group
-of m near copies gives m rows, not m * m.
+The sets of a list are first compared by outlines of 256 bytes, which bound their overlap from
+above. Only sets that may still link to another are fetched whole and compared exactly, in
+blocks of bounded size, by scanning inverted lists of all their elements. Each block reports
+a spanning forest of its links, so a group of m near copies gives m rows, not m * m.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.grouping import connected_components, key_runs, stored
@@ -39,10 +40,11 @@ COMMON_FROM = 8
 #: get: links are complete under any order.
 MOST_COMMON = 1 << 20
 #: Cost of comparing one element of two sets, against entering a set in one list.
-COMPARE_COST = 0.05
+COMPARE_COST = 0.01
 #: Sets and elements compared in one block; longer lists are compared block against block.
 BLOCK_SETS = 1000
 BLOCK_ELEMENTS = 1 << 20
+BLOCK = ["pivot", "i", "j"]
 
 
 def prefix_length(n: int, shared: int = 1) -> int:
@@ -87,8 +89,29 @@ def _set_key(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements).sum(dtype=np.uint64) ^ np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
 
 
+def outline(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall in each of 256 bins by their hash, 255 at most."""
+    return np.minimum(np.bincount((elements & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+
+
+def may_link(sizes: np.ndarray, outlines: np.ndarray) -> np.ndarray:
+    """Which of these sets may link to another one of them, by an upper bound of the overlap."""
+    beyond = sizes - outlines.sum(1, dtype=np.int64)
+    found = np.zeros(len(sizes), bool)
+    for k in range(len(sizes) - 1):
+        rest = slice(k + 1, None)
+        most = np.minimum(outlines[k], outlines[rest]).sum(1, dtype=np.int64) + np.minimum(beyond[k], beyond[rest])
+        near = 100 * most >= PERCENT * (sizes[k] + sizes[rest] - most)
+        found[rest] |= near
+        found[k] |= near.any()
+    return found
+
+
 def _signatures(docs: DataFrame, common: np.ndarray, counts: np.ndarray, boundary: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_key and the keys of the lists its set is entered in."""
+    """Per document: doc_id, n_shingles, set_key, outline and the lists its set is entered in.
+
+    Of equal sets in one task, only the first is entered.
+    """
     broadcast = docs.sparkSession.sparkContext.broadcast((common, counts))
 
     def entries(elements: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -110,20 +133,26 @@ def _signatures(docs: DataFrame, common: np.ndarray, counts: np.ndarray, boundar
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = broadcast.value
+        entered = {None}
         for batch in batches:
-            sizes, keys, lists = [], [], []
+            sizes, keys, outlines, lists = [], [], [], []
             for elements in shingle_sets(batch.column(1), WORDS):
                 sizes.append(len(elements))
                 keys.append(_set_key(elements) if len(elements) else None)
-                lists.append(entries(elements, common, counts) if len(elements) else elements)
+                outlines.append(outline(elements).tobytes())
+                lists.append(elements[:0] if keys[-1] in entered else entries(elements, common, counts))
+                entered.add(keys[-1])
             ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             flat = np.concatenate(lists or [np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_key", "lists"],
+                [
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(outlines, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                ],
+                ["doc_id", "n_shingles", "set_key", "outline", "lists"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, n_shingles long, set_key long, lists array<long>")
+    return docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, n_shingles long, set_key long, outline binary, lists array<long>")
 
 
 def _list_members(signatures: DataFrame) -> DataFrame:
@@ -132,9 +161,10 @@ def _list_members(signatures: DataFrame) -> DataFrame:
     A list's pivot is its smallest set. The many lists that near copies share mostly have
     the same pivot, so they fall together here.
     """
-    entered = signatures.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("lists").alias("list"))
-    pivots = entered.groupBy("list").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last")).where("pivot != last")
-    return entered.join(pivots, "list").select("set_key", "n_shingles", "pivot").distinct()
+    entered = signatures.select("set_key", F.explode("lists").alias("list"))
+    first = F.first("set_key").over(Window.partitionBy("list").orderBy("set_key"))
+    members = entered.withColumn("pivot", first).where("set_key != pivot").select("set_key", "pivot").distinct()
+    return members.unionByName(members.select(F.col("pivot").alias("set_key"), "pivot").distinct())
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -143,8 +173,9 @@ def _blocks(members: DataFrame) -> DataFrame:
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).cast("int").alias("parts")
     )
     part = F.pmod(F.xxhash64("set_key", "pivot"), F.col("parts")).cast("int")
-    dealt = members.join(sizes, "pivot").select("set_key", "pivot", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    return dealt.select("set_key", "pivot", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    dealt = members.join(sizes, "pivot").select(*members.columns, part.alias("part"), others)
+    return dealt.select(*members.columns, F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
 
 
 def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -190,9 +221,21 @@ def linked_sets(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int
 
 def _links(spark: SparkSession, docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """(a, b) pairs of set keys that link, enough of them to connect all that are linked."""
-    members = stored(spark, _list_members(signatures), "members")
-    chosen = signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.join(members.select("set_key").distinct(), "set_key")
+    sets = signatures.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline")
+    )
+    dealt = _blocks(_list_members(signatures).join(sets.drop("doc_id"), "set_key"))
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in key_runs(batches, BLOCK):
+            outlines = np.frombuffer(b"".join(block.column("outline").to_pylist()), np.uint8).reshape(-1, 256)
+            found = may_link(block.column("n_shingles").to_numpy(), outlines)
+            if found.any():
+                yield block.select([*BLOCK, "set_key"]).filter(pa.array(found))
+
+    dealt = dealt.repartition(*BLOCK).sortWithinPartitions(*BLOCK).select(*BLOCK, "set_key", "n_shingles", "outline")
+    dealt = stored(spark, dealt.mapInArrow(promising, "pivot long, i int, j int, set_key long"), "blocks")
+    chosen = sets.select("set_key", "doc_id").join(dealt.select("set_key").distinct(), "set_key")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("set_key", "text")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +246,7 @@ def _links(spark: SparkSession, docs: DataFrame, signatures: DataFrame) -> DataF
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(elements, pa.binary())], ["set_key", "elements"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in key_runs(batches, ["pivot", "i", "j"]):
+        for block in key_runs(batches, BLOCK):
             keys, firsts = np.unique(block.column("set_key").to_numpy(), return_index=True)
             column = block.column("elements")
             links = linked_sets(keys, [np.frombuffer(column[int(k)].as_buffer(), np.uint64) for k in firsts])
@@ -211,8 +254,8 @@ def _links(spark: SparkSession, docs: DataFrame, signatures: DataFrame) -> DataF
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
     sets = texts.mapInArrow(elements, "set_key long, elements binary")
-    blocks = _blocks(members).join(sets, "set_key").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
-    return blocks.select("pivot", "i", "j", "set_key", "elements").mapInArrow(compare, "a long, b long")
+    blocks = dealt.join(sets, "set_key").repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+    return blocks.select(*BLOCK, "set_key", "elements").mapInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
