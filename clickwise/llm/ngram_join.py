@@ -163,8 +163,8 @@ def _list_members(signatures: DataFrame) -> DataFrame:
     """
     entered = signatures.select("set_key", F.explode("lists").alias("list"))
     first = F.first("set_key").over(Window.partitionBy("list").orderBy("set_key"))
-    members = entered.withColumn("pivot", first).where("set_key != pivot").select("set_key", "pivot").distinct()
-    return members.unionByName(members.select(F.col("pivot").alias("set_key"), "pivot").distinct())
+    met = entered.withColumn("pivot", first).where("set_key != pivot")
+    return met.select(F.explode(F.array("set_key", "pivot")).alias("set_key"), "pivot").distinct()
 
 
 def _blocks(members: DataFrame) -> DataFrame:
