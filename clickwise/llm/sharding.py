@@ -21,7 +21,7 @@ from clickwise.session import table_path
 CELLS = 1 << 16
 VIRTUAL_NODES = 128
 #: A shard may exceed the mean size by this share.
-SLACK = 0.005
+SLACK = 0.001
 
 
 def _virtual_nodes(shards: int) -> list[tuple[int, int]]:

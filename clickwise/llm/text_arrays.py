@@ -47,11 +47,16 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, size)[:n], _powers(_BASE_INVERSE, size)[:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of data[start:end] for each span, from one running sum over the block."""
-    up, down = powers(len(data) + 1)
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """What :func:`span_hashes` needs to know of a block, for use in several calls."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from start to end for each span, from the block's running sums."""
+    down = powers(len(sums))[1]
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -111,7 +116,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     for _, data, offsets in text_blocks(column):
         data = lower_case(data)
         starts, ends, firsts = words(data, offsets)
-        values = span_hashes(data, starts, ends)
+        values = span_hashes(running_sums(data), starts, ends)
         runs = window_hashes(values, width)
         for a, b in zip(firsts[:-1], firsts[1:]):
             if b - a >= width:

@@ -15,7 +15,7 @@ def test_every_row_once_with_gapless_slots(spark):
     sized = lambda d, t: (d or -1, len((t or "").encode()) + 1, zlib.crc32((t or "").encode()))
     assert sorted((r.doc_id or -1, r.size, r.text_crc32) for r in got) == sorted(sized(d, t) for d, t, _ in rows)
     loads = [sum(r.size for r in got if r.shard == s) for s in range(8)]
-    assert max(loads) <= sum(loads) / 8 * (1 + sharding.SLACK) + 1
+    assert max(loads) - min(loads) <= 2 * max(r.size for r in got)
     for s in range(8):
         slots = sorted(r.slot for r in got if r.shard == s)
         assert slots == list(range(len(slots)))
