@@ -131,12 +131,13 @@ def is_held_out(doc_id: Column) -> Column:
 def fit_labelled(docs: DataFrame, labels: DataFrame) -> Network:
     """A network fitted to ``labels`` (doc_id, quality) of ``docs`` (doc_id, text).
 
-    Takes up to TRAINING_ROWS rows that are not held out, those first by a hash of doc_id.
+    Takes up to TRAINING_ROWS labels that are not held out, those first by a hash of doc_id.
     Rows without a text or label are not used. Without any, all texts get the same score.
     """
     marked = labels.where("quality IN (0, 1)").select("doc_id", "quality").where(~is_held_out(F.col("doc_id")))
-    rows = docs.select("doc_id", "text").where(F.length("text").between(1, TRAINING_CHARS)).join(marked, "doc_id")
-    taken = rows.select("doc_id", "text", "quality").orderBy(F.xxhash64("doc_id"), "text", "quality").limit(TRAINING_ROWS).toArrow()
+    marked = marked.orderBy(F.xxhash64("doc_id"), "quality").limit(TRAINING_ROWS)
+    rows = docs.select("doc_id", "text").where(F.length("text").between(1, TRAINING_CHARS)).join(F.broadcast(marked), "doc_id")
+    taken = rows.orderBy(F.xxhash64("doc_id"), "text", "quality").limit(TRAINING_ROWS).toArrow()
     return fit([t.encode() for t in taken["text"].to_pylist()], np.array(taken["quality"].to_pylist(), np.float32))
 
 
