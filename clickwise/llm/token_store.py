@@ -162,9 +162,9 @@ def _tokenizer(file: str) -> Tokenizer:
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
     """The ids of each word.
 
-    The tokenizer normalises and splits before its model sees a word. A word of small letters,
-    with one full stop or comma after it at most, comes out of that as it is, so it goes to the
-    model at once. Others are encoded many at a time with a special token between them, which
+    The tokenizer normalises and splits before its model sees a word. A word of letters a-z, with
+    one full stop or comma after it at most, comes out of that in lower case but otherwise as it
+    is, so it goes to the model at once. Others are encoded many at a time with a special token between them, which
     shows in the ids where a word ends; words that hold such a token themselves go alone.
     """
     model, mark = tokenizer.model, tokenizer.token_to_id(SEPARATOR)
@@ -174,9 +174,10 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
     others, alone = [], []
     for k, word in enumerate(words):
         stem = word[:-1] if word[-1:] in stop else word
-        if stem.isascii() and stem.isalpha() and stem.islower():
-            if (ids := known.get(stem)) is None:
-                ids = known[stem] = [t.id for t in model.tokenize(stem)]
+        if stem.isascii() and stem.isalpha():
+            small = stem.lower()
+            if (ids := known.get(small)) is None:
+                ids = known[small] = [t.id for t in model.tokenize(small)]
             out[k] = ids if stem is word else ids + stop[word[-1]]
         elif word:
             (alone if SEPARATOR[:2] in word else others).append(k)
@@ -201,8 +202,7 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     This tokenizer never joins text across white space, so each distinct word is encoded once.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
-    lowered = pc.if_else(pc.match_substring(texts, SEPARATOR[:2]), texts, pc.ascii_lower(texts))  # special tokens keep their case
-    split = pc.ascii_split_whitespace(lowered)
+    split = pc.ascii_split_whitespace(texts)
     counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = split.flatten().dictionary_encode()
     encoded = [*_encode_words(tokenizer, coded.dictionary.to_pylist()), [END_ID]]  # the last word stands for the end of a text
@@ -218,7 +218,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) into a new store in ``path``; returns its manifest.
 
     Null and empty texts have the end id only. Rows without a doc_id are left out. Rows that
-    repeat a doc_id lie side by side, in order of their ids. An empty table gives a manifest without
+    repeat a doc_id lie side by side, in order of their texts. An empty table gives a manifest without
     shards. A task that is repeated writes files of its own, and the manifest names those of
     the attempt that counted.
     """
@@ -229,19 +229,9 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str) -> DataFrame:
     files, folder = _file_system(path)
     files.create_dir(folder)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
-        kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        for batch in batches:
-            for row, _, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
-                part = batch.slice(row, len(offsets) - 1)
-                ids, lengths = encode_texts(tokenizer, part.column(1))
-                ends = np.concatenate([[0], np.cumsum(lengths)]) * int(kind[-1])
-                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))])
-                yield pa.record_batch([part.column(0), column.cast(pa.binary())], ["doc_id", "ids"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wide = 2 if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 else 4
+        tokenizer = _tokenizer(tokenizer_file)
+        wide = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         files, folder = _file_system(path)
         shard = TaskContext.get().partitionId()
         name = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
@@ -249,9 +239,10 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str) -> DataFrame:
         with files.open_output_stream(f"{name}.ids", compression=None) as out:
             for batch in batches:
                 keys.append(batch.column(0).to_numpy())
-                lengths.append(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // wide)
-                for ids in batch.column(1):
-                    out.write(ids.as_buffer())
+                for row, _, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
+                    ids, sizes = encode_texts(tokenizer, batch.column(1).slice(row, len(offsets) - 1))
+                    lengths.append(sizes)
+                    out.write(ids.astype(f"<u{wide}").tobytes())
         keys = np.concatenate([np.zeros(0, np.int64), *keys])
         if not len(keys):
             files.delete_file(f"{name}.ids")
@@ -263,9 +254,8 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str) -> DataFrame:
         row = [shard, f"{base}.ids", f"{base}.index", int(keys[0]), int(keys[-1]), int(lengths.sum())]
         yield pa.RecordBatch.from_pylist([dict(zip(("shard", "ids_file", "index_file", "first_id", "last_id", "ids"), row))], schema=_manifest_schema())
 
-    encoded = docs.mapInArrow(encode, "doc_id long, ids binary")
-    sorted_ = encoded.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
-    sorted_.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
+    dealt = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    dealt.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 

@@ -32,7 +32,7 @@ def test_words_encode_as_whole_texts(tokenizer_file):
     pick = random.Random(4)
     parts = ["a", "The", ".", ",", "'s", "'", " ", "\n", "é", "́", "7", "%%", "<|", "<|endoftext|>", "ß", "x" * 9, " "]
     texts = TEXTS + ["".join(pick.choices(parts, k=12)) for _ in range(2000)]
-    ids, lengths = token_store.encode_texts(token_store._tokenizer(tokenizer_file), pa.array(texts))
+    ids, lengths = token_store.encode_texts(token_store._tokenizer(tokenizer_file), pa.array(["sliced é off", *texts]).slice(1))
     for text, end, n in zip(texts, np.cumsum(lengths), lengths):
         assert ids[end - n : end].tolist() == _library(tokenizer_file, text), text
 
