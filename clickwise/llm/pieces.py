@@ -32,7 +32,7 @@ from clickwise.session import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Text encoded at a time.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _SPACE_MARK = "▁"
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at a time; working arrays take about fifty times as much memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,7 +43,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i < n."""
-    size = 1 << max(16, int(n).bit_length())
+    size = 1 << max(20, int(n).bit_length())
     return _powers(_BASE, size)[:n], _powers(_BASE_INVERSE, size)[:n]
 
 
