@@ -1,9 +1,10 @@
 """Running a caller's Python logic over a distributed frame.
 
 Built-in column expressions are preferred everywhere else; these entry points exist
-for logic that has no built-in form. All of them move rows in Arrow batches
-(pandas UDFs, ``mapInPandas``, ``applyInPandas``), never one row per call across the
-JVM boundary, and none gathers a whole table or key in one place unless stated.
+for logic that has no built-in form. All of them move rows in Arrow batches, never one
+row per call across the JVM boundary, and none gathers a whole table or key in one place
+unless stated. Values arrive as plain Python objects, so integers stay exact also in columns
+that hold nulls.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from clickwise.operators.scan import DEFAULT_ROWS_PER_RANGE, seq_ranges
 
@@ -27,10 +30,9 @@ def row_function(fn: Callable[..., Any], return_type: T.DataType) -> Callable[..
     The result can be used in ``select``, ``where`` (as a predicate) or ``groupBy``
     (as a key). Nulls arrive as ``None``."""
 
-    @F.pandas_udf(return_type)
-    def apply(*cols: pd.Series) -> pd.Series:
-        values = [[None if (v is None or (isinstance(v, float) and v != v)) else v for v in c] for c in cols]
-        return pd.Series([fn(*row) for row in zip(*values)], dtype="object")
+    @F.arrow_udf(return_type)
+    def apply(*cols: pa.Array) -> pa.Array:
+        return pa.array([fn(*row) for row in zip(*(c.to_pylist() for c in cols))], to_arrow_type(return_type))
 
     return apply
 
@@ -43,20 +45,18 @@ def flat_map(
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.names
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in _records(pdf):
-                rows.extend(fn(rec))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [dict(zip(names, out)) for rec in batch.to_pylist() for out in fn(rec)]
             if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+                yield _batch(rows, out_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 class TaskFunction(Protocol):
     """A per-task function: ``setup`` once before the first row, ``apply`` per batch,
-    ``teardown`` once after the last row, also when the task fails."""
+    ``teardown`` once after the last row, also when the task or ``setup`` itself fails."""
 
     def setup(self, task_index: int) -> None: ...
 
@@ -72,8 +72,8 @@ def map_partitions(df: DataFrame, make: Callable[[], TaskFunction], schema: T.St
         ctx = TaskContext.get()
         index = ctx.partitionId() if ctx is not None else 0
         worker = make()
-        worker.setup(index)
         try:
+            worker.setup(index)
             for pdf in batches:
                 out = worker.apply(pdf, index)
                 if len(out):
@@ -84,8 +84,8 @@ def map_partitions(df: DataFrame, make: Callable[[], TaskFunction], schema: T.St
     return df.mapInPandas(run, schema)
 
 
-def _records(pdf: pd.DataFrame) -> list[dict[str, Any]]:
-    return pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+def _batch(rows: list[dict[str, Any]], schema: T.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(schema))
 
 
 def map_sorted_groups(
@@ -103,14 +103,13 @@ def map_sorted_groups(
     are contiguous; a group split across batches is carried to the next one, so each
     group is seen whole, exactly once. One group's rows are held in memory together."""
     keys = list(keys)
-    names = schema.names
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[dict[str, Any]] = []
         group_key: tuple | None = None
-        for pdf in batches:
+        for batch in batches:
             out: list[dict[str, Any]] = []
-            for rec in _records(pdf):
+            for rec in batch.to_pylist():
                 k = tuple(rec[c] for c in keys)
                 if group and k != group_key:
                     out.extend(fn(group))
@@ -118,52 +117,67 @@ def map_sorted_groups(
                 group_key = k
                 group.append(rec)
             if out:
-                yield pd.DataFrame.from_records(out, columns=names)
+                yield _batch(out, schema)
         last = fn(group) if group else []
         if last:
-            yield pd.DataFrame.from_records(last, columns=names)
+            yield _batch(last, schema)
 
     return (
         df.repartition(*[F.col(k) for k in keys])
         .sortWithinPartitions(*keys, *order_cols)
-        .mapInPandas(run, schema)
+        .mapInArrow(run, schema)
     )
 
 
+def _fold_sorted(
+    df: DataFrame, keys: Sequence[str], order_col: str, fn: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]], schema: T.StructType
+) -> DataFrame:
+    """One row per group of equal ``keys``: its rows folded in order, one held at a time."""
+    keys, names = list(keys), schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[str, Any] | None = None
+        acc_key: tuple | None = None
+        for batch in batches:
+            out = []
+            for rec in batch.to_pylist():
+                k = tuple(rec[c] for c in keys)
+                if acc is not None and k == acc_key:
+                    acc = {**fn(acc, rec), **dict(zip(keys, k))}
+                    continue
+                if acc is not None:
+                    out.append({c: acc[c] for c in names})
+                acc, acc_key = rec, k
+            if out:
+                yield _batch(out, schema)
+        if acc is not None:
+            yield _batch([{c: acc[c] for c in names}], schema)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, order_col).mapInArrow(run, schema)
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
     order_col: str,
     fn: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]],
     schema: T.StructType,
+    associative: bool = False,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Fold each key's rows in ``order_col`` order with a caller's two-argument
     function ``fn(acc, next) -> row``, like a reduce function.
 
-    ``fn`` must be associative, as for any pre-combined reduce: rows are folded per key
-    and ``order_col`` range first, then the per-range results are folded in range
-    order. A hot key is thereby spread over as many tasks as it has ranges."""
-    names = schema.names
-    ranged = seq_ranges(df.select(*names), order_col, rows_per_range).df
-    partial_schema = T.StructType(list(schema.fields) + [T.StructField("_rng", T.LongType())])
-
-    def fold(rows: list[dict[str, Any]]) -> dict[str, Any]:
-        acc = rows[0]
-        for rec in rows[1:]:
-            acc = fn(acc, rec)
-        return acc
-
-    def first_level(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
-        out = {c: v for c, v in fold(rows).items() if c in names}
-        out["_rng"] = rows[0]["_rng"]
-        return [out]
-
-    def second_level(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
-        return [{c: v for c, v in fold(rows).items() if c in names}]
-
-    partials = map_sorted_groups(ranged, [key, "_rng"], [order_col], first_level, partial_schema)
-    return map_sorted_groups(partials, [key], ["_rng"], second_level, schema)
+    By default every row of a key is folded strictly in order, in one task that holds one
+    row at a time. A caller that knows ``fn`` to be associative can say so: then rows are
+    folded per ``order_col`` range first and the results in range order, which spreads a hot key
+    over as many tasks as it has ranges."""
+    rows = df.select(*schema.names)
+    if not associative:
+        return _fold_sorted(rows, [key], order_col, fn, schema)
+    partial_schema = T.StructType([*schema.fields, T.StructField("_rng", T.LongType())])
+    ranged = seq_ranges(rows, order_col, rows_per_range).df.withColumn("_rng", F.col("_rng").cast("long"))
+    return _fold_sorted(_fold_sorted(ranged, [key, "_rng"], order_col, fn, partial_schema), [key], "_rng", fn, schema)
 
 
 class Accumulator(Protocol):
@@ -182,22 +196,22 @@ class Accumulator(Protocol):
 def aggregate_by_key(df: DataFrame, key: str, agg: Accumulator, schema: T.StructType) -> DataFrame:
     """Aggregate each key with a caller's accumulator.
 
-    Each task folds its own rows into one accumulator per key (``mapInPandas``); the
+    Each task folds its own rows into one accumulator per key; the
     partial accumulators, at most one per task and key, are shuffled by key and
-    merged (``applyInPandas``). A hot key therefore sends one small partial per task,
+    merged. A hot key therefore sends one small partial per task,
     not its rows."""
     partial_schema = T.StructType(
         [df.schema[key], T.StructField("_acc", T.BinaryType())]
     )
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[Any, Any] = {}
-        for pdf in batches:
-            for rec in _records(pdf):
+        for batch in batches:
+            for rec in batch.to_pylist():
                 k = rec[key]
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), rec)
         if accs:
-            yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
+            yield _batch([{key: k, "_acc": pickle.dumps(a)} for k, a in accs.items()], partial_schema)
 
     def merge(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
         acc = agg.create()
@@ -207,7 +221,7 @@ def aggregate_by_key(df: DataFrame, key: str, agg: Accumulator, schema: T.Struct
         out[key] = rows[0][key]
         return [out]
 
-    return map_sorted_groups(df.mapInPandas(partial, partial_schema), [key], [], merge, schema)
+    return map_sorted_groups(df.mapInArrow(partial, partial_schema), [key], [], merge, schema)
 
 
 def apply_per_window(

@@ -83,7 +83,7 @@ def udaf_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
             T.StructField("seq", T.LongType()),
         ]
     )
-    return U.fold_by_key(clicks, "user_name", "seq", latest_by_time, schema)
+    return U.fold_by_key(clicks, "user_name", "seq", latest_by_time, schema, associative=True)
 
 
 class ClicksPerUrl:

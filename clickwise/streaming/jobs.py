@@ -23,13 +23,17 @@ def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
     return writer.start()
 
 
-def read_click_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Clicks arriving as parquet files in ``path``, a few files per micro-batch."""
-    return spark.readStream.schema(CLICK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def _limit(files_per_batch: int | None) -> dict[str, int]:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
+def read_click_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Clicks arriving as parquet files in ``path``: all new ones per micro-batch, or so many at most."""
+    return spark.readStream.schema(CLICK_SCHEMA).options(**_limit(files_per_batch)).parquet(path)
 
 
 def read_text_stream(
-    spark: SparkSession, landing: str, files_per_batch: int = 1, strip_cr: bool = True
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, strip_cr: bool = True
 ) -> DataFrame:
     """Lines of text files landing under ``landing`` (any depth), oldest file first:
     ``file_name`` relative to the folder and ``value`` without its ``\n``. With
@@ -38,7 +42,7 @@ def read_text_stream(
     raw = (
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_limit(files_per_batch))
         .text(landing)
     )
     jvm = spark.sparkContext._jvm

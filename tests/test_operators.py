@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +13,7 @@ from clickwise.functions.render import render_click, utc_millis_text
 from clickwise.functions.tokens import space_tokens
 from clickwise.operators import lateness as L
 from clickwise.operators import running as R
+from clickwise.operators import udfs as U
 from clickwise.operators.scan import prior_max, running
 from clickwise.operators.sessions import session_summary, with_session_start
 from clickwise.operators.windows import windowed_counts, with_high_mark
@@ -87,20 +89,18 @@ def test_keyed_running_with_hot_keys_equals_brute_force(spark):
 
 
 def test_most_active_user_newer_wins_tie(spark):
-    rows = [(0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000), (2, "Alice", "./prod?id=100", 3000),
-            (3, "Bob", "./home", 3100), (4, "Alice", "./profile", 3200), (5, "Bob", "./prod?id=1", 3300),
-            (6, "steven", "./home", 3300)]
-    df = spark.createDataFrame(rows, CLICKS)
+    """A tie goes to the newer user; a leader can be overtaken later."""
+    users = ["tam", "ilo", "ilo", "tam", "tam", "wen", "ilo", "ilo"]
+    df = spark.createDataFrame([(i, u, f"./p{i}", 50 * i) for i, u in enumerate(users)], CLICKS)
     got = [(r.leader, r.leader_cnt) for r in R.most_active_user(df, rows_per_range=2, max_group_rows=1).orderBy("seq").collect()]
-    assert got == [("Mary", 1), ("Bob", 1), ("Alice", 1), ("Bob", 2), ("Alice", 2), ("Bob", 3), ("Bob", 3)]
+    assert got == [("tam", 1), ("ilo", 1), ("ilo", 2), ("tam", 2), ("tam", 3), ("tam", 3), ("ilo", 3), ("ilo", 4)]
 
 
 def test_running_max_keeps_first_url(spark):
-    rows = [(0, "Mary", "./home", 1000), (1, "Bob", "./cart", 2000), (2, "Alice", "./prod?id=100", 3000),
-            (3, "Bob", "./home", 3100), (4, "Bob", "./prod?id=1", 3300), (5, "Alice", "./profile", 3200)]
+    """Later clicks raise the time only; a first click without a URL keeps none."""
+    rows = [(0, "tam", None, 500), (1, "ilo", "./q", 900), (2, "tam", "./r", 700), (3, "tam", "./s", 600), (4, "ilo", "./t", 901)]
     got = [(r.url, r.ts_ms) for r in R.running_max(spark.createDataFrame(rows, CLICKS)).orderBy("seq").collect()]
-    assert got == [("./home", 1000), ("./cart", 2000), ("./prod?id=100", 3000), ("./cart", 3100),
-                   ("./cart", 3300), ("./prod?id=100", 3200)]
+    assert got == [(None, 500), ("./q", 900), (None, 700), (None, 700), ("./q", 901)]
 
 
 def test_lateness_fixture(spark):
@@ -164,3 +164,25 @@ def test_event_timers_dedup(spark):
     rows = [(0, "Mary", "./home", 1000), (1, "Mary", "./home", 11000), (2, "Alice", "./cart", 11001), (3, "Mary", "./x", 1000)]
     got = sorted((r.kind, r.seq, r.time_ms) for r in L.event_timers(spark.createDataFrame(rows, CLICKS), 10_000).collect())
     assert [g for g in got if g[0] == "timer"] == [("timer", 0, 11000), ("timer", 1, 21000), ("timer", 2, 21001)]
+
+
+NUMBERS = T.StructType([T.StructField("k", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("v", T.LongType())])
+
+
+@pytest.mark.parametrize("rows_per_range", [2, 3, 1000])
+def test_fold_is_strictly_in_order(spark, rows_per_range):
+    """Subtraction is not associative, so pre-combined ranges would show."""
+    values = [3, 8, None, 2**53 + 1, 7, 1, 4, 9]
+    df = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)] + [("b", 50, 5)], NUMBERS)
+    minus = lambda acc, nxt: {**nxt, "v": (nxt["v"] or 0) - (acc["v"] or 0)}
+    want = values[0]
+    for v in values[1:]:
+        want = (v or 0) - (want or 0)
+    got = {r.k: r.v for r in U.fold_by_key(df, "k", "seq", minus, NUMBERS, rows_per_range=rows_per_range).collect()}
+    assert got == {"a": want, "b": 5}
+
+
+def test_large_integers_stay_exact_beside_nulls(spark):
+    df = spark.createDataFrame([("a", 1, 2**53 + 1), ("a", 2, None)], NUMBERS)
+    text = U.row_function(lambda v: repr(v), T.StringType())
+    assert [r[0] for r in df.orderBy("seq").select(text("v")).collect()] == ["9007199254740993", "None"]
