@@ -5,8 +5,8 @@ dependent. ``Window.orderBy(seq)`` without a partition would pull every row into
 task, and ``Window.partitionBy(user)`` would pull a hot user's rows into one task.
 Both are avoided with a two-level scan:
 
-1. rows are cut into ranges of the order (``seq`` ranges of bounded size, quantile
-   ranges of event time, or one range per file);
+1. rows are cut into ranges of the order (``seq`` ranges of bounded size, ranges of
+   event time sized by exact counts, or one range per file);
 2. one aggregate per range is computed, with a map-side partial aggregate;
 3. the exclusive prefix over those per-range values (a small table whose size is
    bounded by rows / range size) is computed and joined back;
@@ -22,7 +22,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ DEFAULT_ROWS_PER_RANGE = 4_000_000
 DEFAULT_MAX_GROUP_ROWS = 4_000_000
 # Carry tables up to this many rows are broadcast; beyond it they are shuffle-joined.
 BROADCAST_CARRY_ROWS = 1_000_000
-# Upper bound on quantile ranges, which also bounds the split list held on the driver.
-MAX_QUANTILE_RANGES = 100_000
+# Stretch of time whose row counts size the ranges of a time column.
+SLOT_MS = 600_000
 
 RANGE_COL = "_rng"
 
@@ -68,25 +67,20 @@ def seq_ranges(df: DataFrame, order_col: str = "seq", rows_per_range: int = DEFA
     return Ranged(df.withColumn(RANGE_COL, rng), ranges, n)
 
 
-def quantile_ranges(
-    df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE, rel_error: float = 0.001
-) -> Ranged:
-    """Cut a numeric order column at approximate quantiles, so that ranges hold similar
-    row counts even when values cluster (event times with a few broken clocks).
-
-    Equal values always share a range, so ties never straddle two ranges."""
-    n = df.where(F.col(order_col).isNotNull()).count()
-    ranges = min(MAX_QUANTILE_RANGES, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, n)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, rel_error)))
-    splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-    tmp = "_rng_in"
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=RANGE_COL, handleInvalid="keep").transform(
-        df.withColumn(tmp, F.col(order_col).cast("double"))
-    )
-    return Ranged(bucketed.drop(tmp).withColumn(RANGE_COL, F.col(RANGE_COL).cast("long")), len(splits), n)
+def time_ranges(df: DataFrame, order_col: str = "ts_ms", rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Ranged:
+    """Cut an integer time column into ranges of equal width, named by their start.
+
+    Exact row counts per ten minutes size the width, so that the densest stretch is cut
+    into ranges of about ``rows_per_range`` rows; a few broken clocks far away only add
+    their own ranges. Equal values always share a range."""
+    value = F.col(order_col)
+    per_slot = df.where(value.isNotNull()).groupBy((value - F.pmod(value, F.lit(SLOT_MS))).alias("_slot")).count()
+    rows, slots, densest = per_slot.agg(F.sum("count"), F.count(F.lit(1)), F.max("count")).first()
+    if not rows or rows <= rows_per_range:
+        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, rows or 0)
+    width = max(1, SLOT_MS * rows_per_range // densest)
+    ranges = slots * (SLOT_MS // width + 2)
+    return Ranged(df.withColumn(RANGE_COL, value - F.pmod(value, F.lit(width))), ranges, rows)
 
 
 def value_ranges(df: DataFrame, range_expr: Column, ranges_bound: int, rows: int) -> Ranged:

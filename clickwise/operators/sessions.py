@@ -3,36 +3,28 @@
 Per user, rows sorted by (ts_ms, seq) start a new session when the gap to the
 previous row's time exceeds the gap (a gap of exactly the gap stays in the session).
 Both steps are keyed running scans (previous time, then the start of the current
-session) over approximate-quantile ranges of event time, so a hot user's rows are
+session) over ranges of event time sized by exact counts, so a hot user's rows are
 split across tasks instead of being sorted in one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickwise.operators.scan import (
     DEFAULT_MAX_GROUP_ROWS,
     DEFAULT_ROWS_PER_RANGE,
     Ranged,
     prior_max,
-    quantile_ranges,
     running_many,
+    time_ranges,
 )
-from clickwise.operators.udfs import map_sorted_groups
 
 ORDER = ["ts_ms", "seq"]
 
-SESSION_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_name", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("session_start_ms", T.LongType()),
-        T.StructField("session_end_ms", T.LongType()),
-    ]
-)
+# Stands for "no earlier click", below every event time.
+LOWEST_MARK = -(2**63)
 
 
 def with_session_start(
@@ -44,7 +36,7 @@ def with_session_start(
     """Rows with user and time, each with ``session_start_ms``: the time of the first
     row of its session."""
     rows = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
-    ranged = quantile_ranges(rows, "ts_ms", rows_per_range)
+    ranged = time_ranges(rows, "ts_ms", rows_per_range)
     prev = running_many(
         ranged, [(F.col("ts_ms"), "max", "_prev_ts")], order_cols=ORDER, keys=["user_name"],
         inclusive=False, max_group_rows=max_group_rows, keep_range=True,
@@ -78,52 +70,76 @@ def session_paths(sessioned: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions_in_arrival_order(rows: list[dict], gap_ms: int, delay_ms: int) -> list[dict]:
-    """Sessions of one user's kept rows (dicts with ts_ms and prior_max, in seq order).
-
-    A row covers ``[ts, ts + gap)`` and merges with every session of the user that
-    overlaps or touches it and is still open on its arrival (``end > M - delay``);
-    closed sessions are final, so a late row may start a new, overlapping session."""
-    sessions: list[list[int]] = []
-    for r in rows:
-        ts, mark = r["ts_ms"], r["prior_max"]
-        lo, hi = ts, ts + gap_ms
-        hit = [s for s in sessions if (mark is None or s[1] > mark - delay_ms) and s[0] <= hi and lo <= s[1]]
-        for s in hit:
-            sessions.remove(s)
-        sessions.append(
-            [min([lo] + [s[0] for s in hit]), max([hi] + [s[1] for s in hit]), 1 + sum(s[2] for s in hit)]
-        )
-    user = rows[0]["user_name"]
-    return [{"user_name": user, "cnt": c, "session_start_ms": a, "session_end_ms": b} for a, b, c in sessions]
-
-
 def watermark_sessions(
     clicks: DataFrame,
     gap_ms: int,
     delay_ms: int = 0,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    slot_ms: int = 3_600_000,
 ) -> DataFrame:
     """Clicks per user session, where a session closes once the high mark of all
     clicks passes its end and clicks arriving for a closed span are dropped.
 
-    Rows are dropped when ``ts + gap <= M - delay`` (``M`` the largest time among earlier
-    clicks of every user). Kept rows whose times lie more than ``gap`` apart can never
-    merge, so each user's kept rows are first cut into gap islands (a distributed scan);
-    only inside an island is the merge rule applied row by row in arrival order."""
-    timed = prior_max(clicks.where(F.col("ts_ms").isNotNull()).select("seq", "user_name", "ts_ms"), rows_per_range=rows_per_range)
+    A click is dropped when ``ts + gap <= M - delay`` (``M`` the largest time among earlier
+    clicks of every user). A kept click joins the sessions that it overlaps or touches and
+    that are still open on its arrival. So a session reaches past time ``t`` exactly when
+    some kept click within the next ``gap`` ms met a mark below ``t + gap + delay``."""
+    timed = prior_max(
+        clicks.where(F.col("ts_ms").isNotNull()).select("seq", "user_name", "ts_ms"), rows_per_range=rows_per_range
+    )
     kept = timed.where(
         F.col("user_name").isNotNull()
         & (F.col("prior_max").isNull() | (F.col("ts_ms") + F.lit(gap_ms) > F.col("prior_max") - F.lit(delay_ms)))
     )
-    islands = with_session_start(kept, gap_ms, rows_per_range, max_group_rows).withColumnRenamed(
-        "session_start_ms", "_island"
+    # One row per user and millisecond; the first click of all met no mark, which counts as lowest.
+    moments = kept.groupBy("user_name", "ts_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.coalesce("prior_max", F.lit(LOWEST_MARK))).alias("mark")
     )
-    return map_sorted_groups(
-        islands.select("user_name", "_island", "seq", "ts_ms", "prior_max"),
-        ["user_name", "_island"],
-        ["seq"],
-        lambda rows: merge_sessions_in_arrival_order(rows, gap_ms, delay_ms),
-        SESSION_COUNT_SCHEMA,
+    return _join_parts(_session_parts(moments, gap_ms, delay_ms, max(slot_ms, gap_ms)), gap_ms)
+
+
+def _session_parts(moments: DataFrame, gap_ms: int, delay_ms: int, slot_ms: int) -> DataFrame:
+    """Sessions cut at time slots: per user, slot and part its clicks, first and last time,
+    and whether the session ends with it.
+
+    A slot holds at most ``slot_ms`` moments of a user, however busy. Moments in the first
+    ``gap`` ms of a slot are also shown to the slot before, whose last moments look ahead."""
+    offset = F.pmod(F.col("ts_ms"), F.lit(slot_ms))
+    own = F.col("ts_ms") - offset
+    seen = moments.withColumn(
+        "slot", F.explode(F.when(offset < gap_ms, F.array(own, own - F.lit(slot_ms))).otherwise(F.array(own)))
+    )
+    by_time = Window.partitionBy("user_name", "slot").orderBy("ts_ms")
+    lowest_ahead = F.min("mark").over(by_time.rangeBetween(1, gap_ms))
+    reach = F.col("ts_ms") + F.lit(gap_ms + delay_ms)
+    ended = seen.withColumn("ends", F.coalesce(lowest_ahead >= reach, F.lit(True))).where(F.col("slot") == own)
+    ends_before = F.sum(F.col("ends").cast("long")).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ended.withColumn("part", F.coalesce(ends_before, F.lit(0)))
+        .groupBy("user_name", "slot", "part")
+        .agg(
+            F.sum("n").alias("n"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+            F.bool_or("ends").alias("ends"),
+        )
+    )
+
+
+def _join_parts(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Whole sessions from parts that may go on in the user's next slot.
+
+    Only the first and the last part of a slot can be joined to others, so at most two per
+    user and slot are put in order together; every other part is a session by itself."""
+    alone = F.when(F.col("ends") & (F.col("part") > 0), F.col("first_ms"))
+    before = Window.partitionBy("user_name", "alone").orderBy("first_ms").rowsBetween(Window.unboundedPreceding, -1)
+    session = F.coalesce(F.sum(F.col("ends").cast("long")).over(before), F.lit(0))
+    return (
+        parts.withColumn("alone", alone)
+        .withColumn("session", session)
+        .groupBy("user_name", "alone", "session")
+        .agg(
+            F.sum("n").alias("cnt"),
+            F.min("first_ms").alias("session_start_ms"),
+            (F.max("last_ms") + F.lit(gap_ms)).alias("session_end_ms"),
+        )
+        .drop("alone", "session")
     )

@@ -33,9 +33,11 @@ def log_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_url_top_n_hourly(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """The n (3) most viewed URLs per UTC hour of event time, from raw log lines."""
+    """The n (3) most viewed URLs per UTC hour of event time, from raw log lines. Lines of
+    the one hour whose start lies below the smallest BIGINT are left out."""
     clicks = accepted_clicks(parse_click_lines(read_log_lines(spark, tables_dir)))
-    hour = (F.floor(F.col("ts_ms") / F.lit(HOUR)) * F.lit(HOUR)).cast("long")
-    counts = clicks.groupBy(hour.alias("hour_start_ms"), "url").agg(F.count(F.lit(1)).alias("cnt"))
+    hour = F.try_subtract(F.col("ts_ms"), F.pmod(F.col("ts_ms"), F.lit(HOUR)))
+    hourly = clicks.withColumn("hour_start_ms", hour).where(F.col("hour_start_ms").isNotNull())
+    counts = hourly.groupBy("hour_start_ms", "url").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_n(counts, ["hour_start_ms"], [F.col("cnt").desc(), F.col("url")], n)
     return ranked.select("hour_start_ms", "rank", "url", "cnt")
