@@ -35,20 +35,24 @@ def with_watermark_after(clicks: DataFrame, delay_ms: int) -> DataFrame:
     ).drop("_mark")
 
 
-def with_wm_before(clicks: DataFrame, delay_ms: int) -> DataFrame:
-    """Rows with ts_ms, each with ``wm_before``: the watermark it met on arrival."""
+def with_wm_before(clicks: DataFrame, delay_ms: int, mark: int | None = None) -> DataFrame:
+    """Rows with ts_ms, each with ``wm_before``: the watermark it met on arrival. ``mark``
+    is the largest ts_ms of clicks that came before all of these, if there were any."""
     marked = prior_max(clicks.where(F.col("ts_ms").isNotNull()), "ts_ms", "_prior")
-    return marked.withColumn("wm_before", F.col("_prior") - F.lit(delay_ms + 1)).drop("_prior")
+    prior = F.greatest(F.col("_prior"), F.lit(mark).cast("long"))
+    return marked.withColumn("wm_before", prior - F.lit(delay_ms + 1)).drop("_prior")
 
 
-def lateness_labels(clicks: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int) -> DataFrame:
+def lateness_labels(
+    clicks: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, mark: int | None = None
+) -> DataFrame:
     """Rows with ts_ms, with ``window_start_ms``, ``window_end_ms``, ``wm_before`` and
-    ``status`` for tumbling windows of ``size_ms``."""
+    ``status`` for tumbling windows of ``size_ms``; ``mark`` as in :func:`with_wm_before`."""
     start = last_window_start(F.col("ts_ms"), size_ms)
     end_1 = F.col("window_end_ms") - F.lit(1)
     wm = F.col("wm_before")
     return (
-        with_wm_before(clicks, delay_ms)
+        with_wm_before(clicks, delay_ms, mark)
         .withColumn("window_start_ms", start)
         .withColumn("window_end_ms", start + F.lit(size_ms))
         .withColumn(

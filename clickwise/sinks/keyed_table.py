@@ -64,19 +64,21 @@ def upsert_batch(
 
 
 def add_counts_batch(
-    delta: DataFrame, path: str, batch_id: int, key: str, count_col: str = "cnt"
+    delta: DataFrame, path: str, batch_id: int, keys: str | Sequence[str], count_col: str = "cnt"
 ) -> None:
     """Add per-key count increments to a keyed count table as version ``batch_id``."""
     spark = delta.sparkSession
-    schema = f"{key} {dict(delta.dtypes)[key]}, {count_col} bigint"
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    types = dict(delta.dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{count_col} bigint"])
     done = [v for v in finished_versions(spark, path) if v < batch_id]
-    inc = delta.groupBy(key).agg(F.sum(count_col).cast("long").alias("_inc"))
+    inc = delta.groupBy(*keys).agg(F.sum(count_col).cast("long").alias("_inc"))
     if done:
         previous = spark.read.schema(schema).parquet(f"{path}/v={done[-1]}")
         changed = (
-            inc.join(previous, key, "left")
-            .select(key, (F.coalesce(F.col(count_col), F.lit(0)) + F.col("_inc")).alias(count_col))
+            inc.join(previous, keys, "left")
+            .select(*keys, (F.coalesce(F.col(count_col), F.lit(0)) + F.col("_inc")).alias(count_col))
         )
     else:
-        changed = inc.select(key, F.col("_inc").alias(count_col))
-    upsert_batch(changed, path, batch_id, [key], schema)
+        changed = inc.select(*keys, F.col("_inc").alias(count_col))
+    upsert_batch(changed, path, batch_id, keys, schema)
