@@ -10,7 +10,7 @@ import pytest
 from clickwise.plans.sql import reference_sql
 from tests.compare import assert_same
 
-PLAN_MODULES = ["windows", "transforms", "running", "text", "logs", "layout", "lateness", "sessions", "udfs", "sketches"]
+PLAN_MODULES = ["windows", "transforms", "running", "text", "logs", "layout", "lateness", "sessions", "pages", "udfs", "sketches"]
 
 
 def _job(name):
@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
 @pytest.mark.parametrize(
     "name",
     ["url_top_n_sliding", "late_url_counts", "window_close_audit", "running_max", "user_session_summary",
-     "click_log_ingest", "tokenize"],
+     "click_log_ingest", "tokenize", "page_transitions", "page_entry_exit_report"],
 )
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     """The odd copy of the tables holds nulls, repeated rows and repeated keys."""
