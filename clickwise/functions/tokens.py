@@ -13,6 +13,6 @@ from pyspark.sql import functions as F
 
 def space_tokens(line: Column) -> Column:
     """Array of the line's tokens (see the module notes)."""
-    # \z is the very end of the text; "$" would also match before a final "\r".
-    trimmed = F.regexp_replace(line, " +\\z", "")
-    return F.when(line.rlike("^ +\\z"), F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
+    trimmed = F.rtrim(line)
+    only_spaces = (trimmed == "") & (line != "")
+    return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

@@ -58,7 +58,8 @@ def heavy_hitters(values: DataFrame, col: str, share: float, counters: int) -> D
     Every value at or above ``share`` is reported and none below
     ``share - 1 / (counters + 1)``; estimates are low by at most N / (counters + 1)."""
     partials = misra_gries_partials(values, col, counters)
-    summed = partials.groupBy(col, "is_total").agg(F.sum("cnt").alias("cnt"))
+    # At most ``counters`` rows per input task; kept, so that the values are read only once.
+    summed = partials.groupBy(col, "is_total").agg(F.sum("cnt").alias("cnt")).persist()
     total = summed.where("is_total").agg(F.sum("cnt")).first()[0] or 0
     candidates = summed.where(~F.col("is_total")).select(col, "cnt")
     # The (k + 1)-th largest merged counter; orderBy().limit() keeps k + 1 rows per task.

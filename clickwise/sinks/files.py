@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 def write_hourly_folders(df: DataFrame, path: str, hour_col: str = "hour") -> None:
     """Write ``df`` as parquet with one folder per value of ``hour_col``. A rerun
     replaces exactly the folders it writes and leaves other hours alone (dynamic
-    partition overwrite)."""
+    partition overwrite). Rows of one hour are brought together; a large hour is split
+    over several tasks and files."""
     (
-        df.repartition(F.col(hour_col))
+        df.hint("rebalance", hour_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(hour_col)
@@ -30,13 +31,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def write_single_text_file(lines: DataFrame, prefix: str, col: str = "line") -> str:
     """Write one column of text lines as a single UTF-8 file named ``<prefix><epoch ms>``
-    and return its path. Lines are written by one task into a staging folder next to
+    and return its path. Lines are computed by many tasks and written by one into a staging folder next to
     the target, and the part file is then renamed through the Hadoop file system API,
     so the target appears complete or not at all."""
     spark = lines.sparkSession
     target = f"{prefix}{int(time.time() * 1000)}"
     staging = f"{target}._staging"
-    lines.select(col).coalesce(1).write.mode("errorifexists").option("lineSep", "\n").text(staging)
+    lines.select(col).repartition(1).write.mode("errorifexists").option("lineSep", "\n").text(staging)
     fs, stage_path, jvm = _fs_and_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
     target_path = jvm.org.apache.hadoop.fs.Path(target)

@@ -25,6 +25,7 @@ STATE_SCHEMA = "event_id bigint, last_arrived_at timestamp"
 
 def process_batch(batch: DataFrame, batch_id: int, state_path: str, out_path: str, horizon: str) -> None:
     spark = batch.sparkSession
+    batch.persist()
     usable = [v for v in finished_versions(spark, state_path) if v < batch_id]
     if usable:
         state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v={usable[-1]}")
@@ -45,6 +46,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_path: str, out_path: st
     if newest is not None:
         latest = latest.where(F.col("last_arrived_at") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}"))
     latest.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+    batch.unpersist()
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{state_path}/v={batch_id}/_SUCCESS")
     done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()

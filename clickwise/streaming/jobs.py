@@ -112,7 +112,9 @@ def running_counts_to_table(
     schema = f"{key} {dict(counts.dtypes)[key]}, cnt bigint"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.select(key, F.col("cnt").cast("long").alias("cnt")), table_path, batch_id, [key], schema)
+        changes = batch.select(key, F.col("cnt").cast("long").alias("cnt")).persist()
+        upsert_batch(changes, table_path, batch_id, [key], schema)
+        changes.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _start(writer, available_now, interval)

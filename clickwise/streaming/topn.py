@@ -53,7 +53,7 @@ def process_batch(
     """Fold one micro-batch of clicks into the open-window state and emit closed windows."""
     spark = batch.sparkSession
     open_counts, mark = _state(spark, state_path, batch_id)
-    timed = batch.where(F.col("ts_ms").isNotNull()).select("seq", "url", "ts_ms")
+    timed = batch.where(F.col("ts_ms").isNotNull()).select("seq", "url", "ts_ms").persist()
     marked = prior_max(timed).withColumn(
         "prior_max", F.greatest(F.col("prior_max"), F.lit(mark).cast("long"))
     )
@@ -75,6 +75,7 @@ def process_batch(
     spark.createDataFrame([(new_mark,)], MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{state_path}/v={batch_id}/mark"
     )
+    timed.unpersist()
     # The version counts as finished once its marker exists.
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{state_path}/v={batch_id}/_SUCCESS")
