@@ -1,8 +1,10 @@
 """Benchmark questions inside training documents, also where their numbers or names were changed.
 
 Texts are reduced to templates: numbers, units after numbers, and names within a sentence
-become typed placeholders, and all other words are taken in lower case without punctuation.
-Windows of six template words of documents and benchmark are joined by hash. Where windows
+become typed placeholders, and all other words are taken without case and punctuation.
+Windows of six template words of documents and benchmark are joined by hash. Only their case
+tells names from other words, so windows with names are also joined with the names spelled
+out; that finds copies in capitals or small letters. Where windows
 of one alignment agree, the placeholders' contents are compared: a question is the same if
 each value of the benchmark stands for one value of the document throughout, whatever it is.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.grouping import stored
-from clickwise.llm.text_arrays import lower_case, running_sums, span_hashes, text_blocks, window_hashes, words
+from clickwise.llm.text_arrays import fold_case, running_sums, span_hashes, text_blocks, window_hashes, words
 from clickwise.session import table_path
 
 WINDOW = 6
@@ -58,8 +60,8 @@ def _hash_words(texts: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code of each word, the value behind each placeholder (else 0), and each row's first word."""
+def _bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word without punctuation around, its end with punctuation, and each row's first word."""
     starts, ends, firsts = words(data, offsets)
     inside = _WORD[data]
     before = np.concatenate([[0], np.cumsum(inside)])
@@ -67,8 +69,14 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     firsts = np.concatenate([[0], np.cumsum(kept)])[firsts]
     starts, ends = starts[kept], ends[kept]
     places = np.flatnonzero(inside)
-    a, b = places[before[starts]], places[before[ends] - 1] + 1  # without punctuation around
-    values = span_hashes(running_sums(lower_case(data)), a, b)
+    return places[before[starts]], places[before[ends] - 1] + 1, ends, firsts
+
+
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template code of each word, the hash of the word itself, and each row's first word."""
+    a, b, ends, firsts = _bare_words(data, offsets)
+    folded, places = fold_case(data, offsets)
+    values = span_hashes(running_sums(folded), *_bare_words(folded, places)[:2])
     if not len(values):
         return values, values, firsts
     number = _DIGIT[data[a]]
@@ -77,39 +85,45 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     previous = np.arange(len(a)) - 1
     unit = follows & number[previous] & ~number & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values)
     name = follows & _CAPITAL[data[a]] & (b - a > 1) & _SMALL[data[np.minimum(a + 1, len(data) - 1)]] & ~_SENTENCE_END[data[ends[previous] - 1]]
-    codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values)
-    return codes, np.where(number | unit | name, values, np.uint64(0)), firsts
+    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values), values, firsts
 
 
 def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """key, place, n_words, template window and its slots for each text; only those in ``wanted``, if given."""
+    """key, place, n_words, window and its slots for each text, once by template and once with names spelled out.
+
+    With ``wanted``, only the windows in it, and slots hold all words; else those behind placeholders, and 0.
+    """
     shared = table.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
-                codes, slots, firsts = template(data, offsets)
-                hashes = window_hashes(codes, WINDOW)
-                if not len(hashes):
+                codes, values, firsts = template(data, offsets)
+                if len(codes) < WINDOW:
                     continue
-                plain = np.concatenate([[0], np.cumsum(slots == 0)])
-                keep = plain[WINDOW:] - plain[:-WINDOW] >= LITERALS
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-                keep &= owner[: len(hashes)] == owner[WINDOW - 1 :]
-                if shared.value is not None:
-                    bit = hashes & np.uint64(FILTER_BITS - 1)
-                    keep &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at = np.flatnonzero(keep)
-                rows = owner[at]
-                values = slots[at[:, None] + np.arange(WINDOW)].view(np.int64)
-                yield pa.record_batch(
-                    [
-                        batch.column(0).take(pa.array(rows + row)), pa.array(at - firsts[rows], pa.int64()), pa.array(np.diff(firsts)[rows], pa.int64()),
-                        pa.array(hashes[at].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(at) * WINDOW + 1, WINDOW, dtype=np.int32)), pa.array(values.ravel())),
-                    ],
-                    [key, "place", "n_words", "window", "slots"],
-                )
+                whole = owner[: 1 - WINDOW] == owner[WINDOW - 1 :]
+                names = np.concatenate([[0], np.cumsum(codes == _NAME)])
+                named = names[WINDOW:] > names[:-WINDOW]
+                for form, keep in ((codes, whole), (np.where(codes == _NAME, values, codes), whole & named)):
+                    hashes = window_hashes(form, WINDOW)
+                    plain = np.concatenate([[0], np.cumsum(form > _NAME)])
+                    keep = keep & (plain[WINDOW:] - plain[:-WINDOW] >= LITERALS)
+                    if shared.value is not None:
+                        bit = hashes & np.uint64(FILTER_BITS - 1)
+                        keep &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    at = np.flatnonzero(keep)
+                    rows = owner[at]
+                    slots = values if shared.value is not None else np.where(codes > _NAME, np.uint64(0), values)
+                    slots = slots[at[:, None] + np.arange(WINDOW)].view(np.int64)
+                    yield pa.record_batch(
+                        [
+                            batch.column(0).take(pa.array(rows + row)), pa.array(at - firsts[rows], pa.int64()), pa.array(np.diff(firsts)[rows], pa.int64()),
+                            pa.array(hashes[at].view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(0, len(at) * WINDOW + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel())),
+                        ],
+                        [key, "place", "n_words", "window", "slots"],
+                    )
 
     return table.select(key, "text").mapInArrow(cut, f"{key} long, place long, n_words long, window long, slots array<long>")
 

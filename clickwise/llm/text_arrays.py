@@ -97,6 +97,15 @@ def lower_case(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def fold_case(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of the rows with differences of case removed in all scripts; lengths may change."""
+    if not len(data) or data.max() < 0x80:
+        return lower_case(data), offsets
+    raw = data.tobytes()
+    rows = [raw[a:b].decode(errors="surrogateescape").casefold().encode(errors="surrogateescape") for a, b in zip(offsets[:-1], offsets[1:])]
+    return np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)])
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring values."""
     n = len(values) - width + 1

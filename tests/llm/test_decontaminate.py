@@ -35,6 +35,16 @@ def test_exact_changed_and_inconsistent(spark):
     assert {3, 4, 5, 6, 8, None} <= {r.doc_id for r in kept.collect()}
 
 
+def test_copies_in_other_case(spark):
+    item = "Où l'élève Zoé a-t-elle posé où Étienne dîne ce soir avec Noël, près de l'église où la forêt brûlait cet été?"
+    street = "in der großen Straße hinter dem alten Rathaus wohnt ein Bäcker der früh aufsteht"
+    named = "today Anna met Boris while Clara saw Dmitri and Elena told Fedor that Galina left Henry"
+    items = spark.createDataFrame(list(enumerate([item, street, named])), "item_id long, text string")
+    docs = [(10 * i + j, f"{_noise(i)} {copy}", None, None) for i, t in enumerate([item, street, named]) for j, copy in enumerate([t.upper(), t.lower(), t])]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in got) == [(10 * i + j, i, False) for i in range(3) for j in range(3)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, items).collect() == []
