@@ -7,6 +7,8 @@ tells names from other words, so windows with names are also joined with the nam
 out; that finds copies in capitals or small letters. Where windows
 of one alignment agree, the placeholders' contents are compared: a question is the same if
 each value of the benchmark stands for one value of the document throughout, whatever it is.
+Different values may get the same new one. A passage in which a value is replaced in some places
+only still counts as a copy if all the rest of it is word for word.
 """
 
 from __future__ import annotations
@@ -145,13 +147,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", F.col("place").alias("at"), F.col("n_words").alias("length"), "window", F.col("slots").alias("given"))
     both = hits.join(items, "window").withColumn("shift", F.col("place") - F.col("at"))
     pairs = F.filter(F.arrays_zip("given", "slots"), lambda p: p["given"] != 0)
-    aligned = both.groupBy("doc_id", "item_id", "length", "shift").agg(
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), F.collect_set("at").alias("found")
-    )
-    each = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    aligned = aligned.where((each("given") == F.size("pairs")) & (each("slots") == F.size("pairs")))
-    reached = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set("found")), lambda at: F.sequence(at, at + WINDOW - 1))))
-    changed = F.max(F.exists("pairs", lambda p: p["given"] != p["slots"]))
+    aligned = both.groupBy("doc_id", "item_id", "length", "shift").agg(F.collect_set(F.struct("at", pairs.alias("pairs"))).alias("windows"))
+    aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
+    differs = lambda p: p["given"] != p["slots"]
+    torn = F.size(F.array_distinct("pairs.given")) < F.size("pairs")
+    rivals = lambda p: F.exists("pairs", lambda q: (q["given"] == p["given"]) & (q["slots"] != p["slots"]))
+    aligned = aligned.withColumn("torn", F.when(torn, F.filter("pairs", lambda p: differs(p) & rivals(p))).otherwise(F.slice("pairs", 1, 0)))
+    aligned = aligned.withColumn("windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["pairs"], "torn")))
+    aligned = aligned.where((F.size("torn") == 0) | ~F.exists(F.flatten("windows.pairs"), differs))
+    reached = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set("windows.at")), lambda at: F.sequence(at, at + WINDOW - 1))))
+    changed = F.max(F.exists("pairs", differs))
     found = aligned.groupBy("doc_id", "item_id", "length").agg((F.size(reached) / F.col("length")).alias("covered"), changed.alias("changed"))
     return found.where(F.col("covered") >= COVERED).select("doc_id", "item_id", "covered", "changed")
 

@@ -45,6 +45,16 @@ def test_copies_in_other_case(spark):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in got) == [(10 * i + j, i, False) for i in range(3) for j in range(3)]
 
 
+def test_values_that_coincide_or_change_in_one_place(spark):
+    docs = [
+        (1, f"{_noise(1)} {ITEM.replace('40', '5').replace('3 hours', '5 hours')}", None, None),
+        (2, f"{_noise(2)} {ITEM.replace('with Marta', 'with Olaf')} {_noise(3)}", None, None),
+        (3, BROKEN, None, None),
+    ]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(70, ITEM)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.changed) for r in got) == [(1, True), (2, True)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, items).collect() == []
