@@ -9,8 +9,11 @@ All linked pairs are found, without comparing all pairs:
   only where a whole subset is equal, which hardly ever happens by chance.
 * Heavy (large) sets have too many subsets. They are entered in inverted lists, one for each
   prefix element, together with the light sets near the boundary, which they can link to.
-* The boundary is the size at which subsets begin to cost more than lists of the length
-  measured over the whole corpus.
+* The boundary is the size at which subsets begin to cost more than lists of mean length.
+
+The order and the boundary rest on a partial count: of each set, only the three tenths or so with
+the smallest hashes are counted, and only the most frequent shingles are kept. Common shingles
+outside count as rare. That makes lists longer, but all links are found under any order.
 
 The sets of a list are first compared by outlines of 256 bytes, which bound their overlap from
 above. Only sets that may still link to another are fetched whole and compared exactly, in
