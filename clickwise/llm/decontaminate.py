@@ -9,6 +9,9 @@ of one alignment agree, the placeholders' contents are compared: a question is t
 each value of the benchmark stands for one value of the document throughout, whatever it is.
 Different values may get the same new one. A passage in which a value is replaced in some places
 only still counts as a copy if all the rest of it is word for word.
+
+Items too short for windows, or with too few ordinary words, are found where all their words
+stand in a row unchanged.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.grouping import stored
-from clickwise.llm.text_arrays import fold_case, running_sums, span_hashes, text_blocks, window_hashes, words
+from clickwise.llm.text_arrays import fold_case, powers, running_sums, span_hashes, text_blocks, window_hashes, words
 from clickwise.session import table_path
 
 WINDOW = 6
@@ -62,16 +65,20 @@ def _hash_words(texts: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
-def _bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word without punctuation around, its end with punctuation, and each row's first word."""
+def _bare_words(data: np.ndarray, offsets: np.ndarray, symbols: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word without punctuation around, its end with punctuation, and each row's first word.
+
+    Signs that stand alone, such as * and +, are words only with ``symbols``.
+    """
     starts, ends, firsts = words(data, offsets)
     inside = _WORD[data]
     before = np.concatenate([[0], np.cumsum(inside)])
+    places = np.append(np.flatnonzero(inside), 0)
     kept = before[ends] > before[starts]
-    firsts = np.concatenate([[0], np.cumsum(kept)])[firsts]
-    starts, ends = starts[kept], ends[kept]
-    places = np.flatnonzero(inside)
-    return places[before[starts]], places[before[ends] - 1] + 1, ends, firsts
+    a, b = np.where(kept, places[before[starts]], starts), np.where(kept, places[before[ends] - 1] + 1, ends)
+    if symbols:
+        return a, b, ends, firsts
+    return a[kept], b[kept], ends[kept], np.concatenate([[0], np.cumsum(kept)])[firsts]
 
 
 def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,6 +97,16 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values), values, firsts
 
 
+def _forms(codes: np.ndarray, values: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window hashes and which of them count, by template and then with names spelled out."""
+    whole = owner[: 1 - WINDOW] == owner[WINDOW - 1 :]
+    names = np.concatenate([[0], np.cumsum(codes == _NAME)])
+    named = names[WINDOW:] > names[:-WINDOW]
+    for form, keep in ((codes, whole), (np.where(codes == _NAME, values, codes), whole & named)):
+        plain = np.concatenate([[0], np.cumsum(form > _NAME)])
+        yield window_hashes(form, WINDOW), keep & (plain[WINDOW:] - plain[:-WINDOW] >= LITERALS)
+
+
 def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
     """key, place, n_words, window and its slots for each text, once by template and once with names spelled out.
 
@@ -104,13 +121,7 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
                 if len(codes) < WINDOW:
                     continue
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-                whole = owner[: 1 - WINDOW] == owner[WINDOW - 1 :]
-                names = np.concatenate([[0], np.cumsum(codes == _NAME)])
-                named = names[WINDOW:] > names[:-WINDOW]
-                for form, keep in ((codes, whole), (np.where(codes == _NAME, values, codes), whole & named)):
-                    hashes = window_hashes(form, WINDOW)
-                    plain = np.concatenate([[0], np.cumsum(form > _NAME)])
-                    keep = keep & (plain[WINDOW:] - plain[:-WINDOW] >= LITERALS)
+                for hashes, keep in _forms(codes, values, owner):
                     if shared.value is not None:
                         bit = hashes & np.uint64(FILTER_BITS - 1)
                         keep &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -130,20 +141,75 @@ def _windows(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> Da
     return table.select(key, "text").mapInArrow(cut, f"{key} long, place long, n_words long, window long, slots array<long>")
 
 
+def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums over the words, from which span_hashes gives the hash of any run of them, and each row's first word."""
+    folded, places = fold_case(data, offsets)
+    a, b, _, firsts = _bare_words(folded, places, symbols=True)
+    sums = np.zeros(len(a) + 1, np.uint64)
+    np.cumsum(span_hashes(running_sums(folded), a, b) * powers(len(sums))[0][:-1], out=sums[1:])
+    return sums, firsts
+
+
+def _short_items(benchmark: DataFrame) -> DataFrame:
+    """item_id, size and sequence, a hash of all words, of the items that windows cannot cover enough of."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column(1)):
+                codes, values, firsts = template(data, offsets)
+                n = np.diff(firsts)
+                edges = np.zeros(len(codes) + 1, np.int64)
+                for _, keep in _forms(codes, values, np.repeat(np.arange(len(n)), n)):
+                    at = np.flatnonzero(keep)
+                    np.add.at(edges, at, 1)
+                    np.add.at(edges, at + WINDOW, -1)
+                reached = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])[firsts]
+                rows = np.flatnonzero((n > 0) & (np.diff(reached) < COVERED * n))
+                sums, firsts = _sequences(data, offsets)
+                hashes = span_hashes(sums, firsts[rows], firsts[rows + 1]).view(np.int64)
+                ids = batch.column(0).take(pa.array(rows + row))
+                yield pa.record_batch([ids, pa.array(np.diff(firsts)[rows], pa.int64()), pa.array(hashes)], ["item_id", "size", "sequence"])
+
+    return benchmark.select("item_id", "text").mapInArrow(find, "item_id long, size long, sequence long")
+
+
+def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id and item_id where all words of a short item stand in a row in a document."""
+    known = items.select("size", "sequence").distinct().toArrow()
+    sizes, sequences = known["size"].to_numpy(), known["sequence"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast({int(n): np.sort(sequences[sizes == n]) for n in np.unique(sizes)})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column(1)):
+                sums, firsts = _sequences(data, offsets)
+                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
+                for n, wanted in shared.value.items():
+                    at = np.flatnonzero(owner[: max(0, len(owner) - n + 1)] == owner[n - 1 :])
+                    hashes = span_hashes(sums, at, at + n).view(np.int64)
+                    found = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+                    ids = batch.column(0).take(pa.array(owner[at[found]] + row))
+                    yield pa.record_batch([ids, pa.array(hashes[found])], ["doc_id", "sequence"])
+
+    copies = docs.select("doc_id", "text").mapInArrow(find, "doc_id long, sequence long").distinct()
+    return copies.join(items, "sequence").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, covered and changed for each benchmark item found in a document.
 
     ``covered`` is the share of the item's words within agreeing windows, COVERED at least;
-    ``changed`` says that values behind placeholders differ. Items with fewer than WINDOW
-    words are not looked for. Null and empty texts and rows without an id take no part;
+    ``changed`` says that values behind placeholders differ. Items with few words or little but
+    values are found only whole and unchanged, even those of a single word. Null and empty texts and rows without an id take no part;
     repeated rows count once. Empty tables give an empty result.
     """
     spark = docs.sparkSession
-    items = stored(spark, _windows(benchmark.where("item_id IS NOT NULL"), "item_id"), "items")
+    docs, benchmark = docs.where("doc_id IS NOT NULL"), benchmark.where("item_id IS NOT NULL")
+    items = stored(spark, _windows(benchmark, "item_id"), "items")
     bits = items.select(F.col("window").bitwiseAND(FILTER_BITS - 1).alias("bit")).distinct().toArrow()["bit"].to_numpy()
     wanted = np.zeros(FILTER_BITS, np.uint8)
     wanted[bits] = 1
-    hits = _windows(docs.where("doc_id IS NOT NULL"), "doc_id", np.packbits(wanted, bitorder="little"))
+    hits = _windows(docs, "doc_id", np.packbits(wanted, bitorder="little"))
     items = items.select("item_id", F.col("place").alias("at"), F.col("n_words").alias("length"), "window", F.col("slots").alias("given"))
     both = hits.join(items, "window").withColumn("shift", F.col("place") - F.col("at"))
     pairs = F.filter(F.arrays_zip("given", "slots"), lambda p: p["given"] != 0)
@@ -158,7 +224,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reached = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set("windows.at")), lambda at: F.sequence(at, at + WINDOW - 1))))
     changed = F.max(F.exists("pairs", differs))
     found = aligned.groupBy("doc_id", "item_id", "length").agg((F.size(reached) / F.col("length")).alias("covered"), changed.alias("changed"))
-    return found.where(F.col("covered") >= COVERED).select("doc_id", "item_id", "covered", "changed")
+    found = found.where(F.col("covered") >= COVERED).select("doc_id", "item_id", "covered", "changed")
+    short = stored(spark, _short_items(benchmark), "short_items")
+    if short.isEmpty():
+        return found
+    return found.unionByName(_whole_copies(docs, short).withColumns({"covered": F.lit(1.0), "changed": F.lit(False)}))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_values_that_coincide_or_change_in_one_place(spark):
     assert sorted((r.doc_id, r.changed) for r in got) == [(1, True), (2, True)]
 
 
+def test_short_items_are_found_whole(spark):
+    items = [(1, "What is 17 * 23?"), (2, "12 7 19 4 33 8 51 6"), (3, "Photosynthesis"), (4, "..."), (5, ITEM)]
+    docs = [
+        (1, f"{_noise(1)} WHAT is 17 * 23? {_noise(2)}", None, None), (2, "what is 17 + 23?", None, None), (3, "what is 17 * 24?", None, None),
+        (4, f"{_noise(3)} 12 7 19 4 33 8 51 6", None, None), (5, "12 7 19 4 33 8 51", None, None), (6, "6 ...", None, None),
+        (7, "what is", None, None), (8, "17 * 23?", None, None), (9, f"(photosynthesis), {ITEM}", None, None), (10, "23", None, None),
+    ]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in got) == [(1, 1, False), (4, 2, False), (9, 3, False), (9, 5, False)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, items).collect() == []
