@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickwise.llm.grouping import key_runs
+from clickwise.llm.perfect_hash import perfect_hash, slots_of
 from clickwise.llm.text_arrays import mix, text_blocks
 from clickwise.session import scratch_path, table_path
 
@@ -40,10 +41,6 @@ END_ID = 1
 SEPARATOR = "<|startoftext|>"
 WORDS_AT_ONCE = 2000
 
-#: Mean number of keys that share a displacement.
-BUCKET_KEYS = 2
-#: Set in a displacement that is the slot itself.
-_DIRECT = np.uint32(1 << 31)
 #: Text encoded at a time.
 BLOCK_BYTES = 8 << 20
 #: Text bytes per shard that the number of shards aims at.
@@ -67,50 +64,6 @@ def _hashes(keys: np.ndarray, copies: np.ndarray | int = 0) -> np.ndarray:
     return mix(mix(keys.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) + np.asarray(copies).astype(np.uint64))
 
 
-def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)).astype(np.int64) % n
-
-
-def _places(hashes: np.ndarray, displacements: np.ndarray, n: int) -> np.ndarray:
-    places = (mix(hashes + displacements.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) % np.uint64(n)).astype(np.int64)
-    return np.where(displacements & _DIRECT, displacements & ~_DIRECT, places)
-
-
-def perfect_hash(hashes: np.ndarray) -> np.ndarray:
-    """Displacements that send distinct hashes to distinct slots 0 to len(hashes) - 1.
-
-    Buckets are settled from the fullest to the emptiest, each by the first displacement
-    that finds free slots for all its keys. Buckets of one key get the slots left over.
-    """
-    n = len(hashes)
-    buckets = n // BUCKET_KEYS + 1
-    owner = _buckets(hashes, buckets)
-    order = np.argsort(owner, kind="stable")
-    hashes, sizes = hashes[order], np.bincount(owner, minlength=buckets)
-    firsts = np.cumsum(sizes) - sizes
-    displacements, taken = np.zeros(buckets, np.uint32), np.zeros(n, bool)
-    for size in range(int(sizes.max(initial=0)), 1, -1):
-        waiting = np.flatnonzero(sizes == size)
-        step = 0
-        while len(waiting):
-            # all waiting buckets try the same displacement; of those that clash, the first goes ahead
-            places = _places(hashes[firsts[waiting][:, None] + np.arange(size)], np.uint32([[step]]), n)
-            free = ~taken[places].any(1)
-            inner = np.sort(places, 1)
-            free &= (inner[:, 1:] != inner[:, :-1]).all(1)
-            rows = np.flatnonzero(free)
-            _, first = np.unique(places[rows].ravel(), return_index=True)
-            unclaimed = np.zeros(len(rows) * size, bool)
-            unclaimed[first] = True
-            won = rows[unclaimed.reshape(-1, size).all(1)]
-            taken[places[won].ravel()] = True
-            displacements[waiting[won]] = step
-            waiting = np.delete(waiting, won)
-            step += 1
-    displacements[sizes == 1] = np.flatnonzero(~taken).astype(np.uint32) | _DIRECT
-    return displacements
-
-
 def build_index(keys: np.ndarray, lengths: np.ndarray, id_bytes: int) -> Index:
     """Index over documents in file order; equal keys lie side by side."""
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
@@ -120,7 +73,7 @@ def build_index(keys: np.ndarray, lengths: np.ndarray, id_bytes: int) -> Index:
     displacements = perfect_hash(hashes)
     slots = np.zeros(len(keys), _SLOT)
     if len(keys):
-        at = _places(hashes, displacements[_buckets(hashes, len(displacements))], len(keys))
+        at = slots_of(hashes, displacements, len(keys))
         slots["fingerprint"][at] = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         slots["count"][at] = np.repeat(counts, counts)
         slots["offset"][at] = np.cumsum(lengths) - lengths
@@ -133,7 +86,7 @@ def look_up(index: Index, keys: np.ndarray, copies: np.ndarray | int = 0) -> tup
     if not len(index.slots):
         return np.zeros(len(keys), _SLOT), np.zeros(len(keys), bool)
     hashes = _hashes(keys, copies)
-    found = index.slots[_places(hashes, index.displacements[_buckets(hashes, len(index.displacements))], len(index.slots))]
+    found = index.slots[slots_of(hashes, index.displacements, len(index.slots))]
     return found, found["fingerprint"] == (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
@@ -274,10 +227,14 @@ def read_documents(keys: DataFrame, path: str) -> DataFrame:
     spark = keys.sparkSession
     shards = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest").orderBy("shard").toArrow().to_pylist()
     before = np.concatenate([[0], np.cumsum([s["ids"] for s in shards])]).astype(np.int64)
-    lasts = F.array(*(F.lit(s["last_id"]) for s in shards)) if shards else F.array().cast("array<long>")
+    lasts = np.array([s["last_id"] for s in shards], np.int64)
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # the first shard whose last doc_id is not smaller
+            yield pa.record_batch([batch.column(0), pa.array(np.searchsorted(lasts, batch.column(0).to_numpy()))], ["doc_id", "shard"])
+
     keys = keys.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    # the first shard whose last doc_id is not smaller
-    dealt = keys.withColumn("shard", F.size(F.filter(lasts, lambda x: x < F.col("doc_id")))).where(F.col("shard") < len(shards))
+    dealt = keys.mapInArrow(owners, "doc_id long, shard long").where(F.col("shard") < len(shards))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = _file_system(path)
