@@ -70,10 +70,10 @@ def load_vocabulary(rank_file: str) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _stand_ins() -> tuple[regex.Pattern, dict[int, str]]:
+def _stand_ins() -> tuple[np.ndarray, dict[int, str]]:
     """Characters that tiktoken puts into another class than ``regex`` does, each with one of the right class.
 
-    The libraries follow different versions of Unicode, so some know letters and digits that others don't.
+    The array says for every code point whether it is one of them. The libraries follow different versions of Unicode, so some know letters and digits that others don't.
     """
     every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
     single = {bytes([i]): i for i in range(256)}
@@ -84,15 +84,17 @@ def _stand_ins() -> tuple[regex.Pattern, dict[int, str]]:
         others |= {ord(c): "" for c in ours - theirs}
         members |= {ord(c): member for c in theirs - ours}
     table = others | members
-    return regex.compile(f"[{''.join(map(chr, table))}]" if table else r"(?!)"), table
+    differs = np.zeros(0x110000, bool)
+    differs[[*table]] = True
+    return differs, table
 
 
 def split_text(pattern: regex.Pattern, text: str) -> list[str]:
     """The pre-tokens of a text, as the tiktoken library splits it."""
     if text.isascii():
         return pattern.findall(text)
-    differing, table = _stand_ins()
-    if not differing.search(text):
+    differs, table = _stand_ins()
+    if not differs[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].any():
         return pattern.findall(text)
     return [text[m.start() : m.end()] for m in pattern.finditer(text.translate(table))]
 
