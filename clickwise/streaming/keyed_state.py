@@ -121,5 +121,5 @@ def apply_keyed(rows: DataFrame, keys: Sequence[str], logic: KeyedLogic, clock:
 
 def end_of_input(spark: SparkSession, path: str, schema: T.StructType, clock: str) -> None:
     """Write a last file to ``path`` for a stream that reads it: a row of nulls whose ``clock`` makes all timers fire."""
-    row = tuple(END_OF_TIME_MS if name == clock else None for name in schema.names)
-    spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
+    columns = [F.lit(END_OF_TIME_MS if f.name == clock else None).cast(f.dataType).alias(f.name) for f in schema]
+    spark.range(1).select(*columns).write.parquet(path)
