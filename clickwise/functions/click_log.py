@@ -25,9 +25,12 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def parse_click_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``user_name``, ``url``, ``ts_ms`` and ``reject_reason`` (null when accepted)."""
+    """Add ``user_name``, ``url``, ``ts_ms`` and ``reject_reason`` (null when accepted).
+
+    The columns pass through a generator of one row, so that later filters on them use what was parsed
+    instead of parsing each line again."""
     fields = F.split(F.regexp_replace(F.col(value_col), r",+\z", ""), ",", -1)
-    return (
+    parsed = (
         lines.withColumn("_fields", fields)
         .withColumn("_raw_time", F.regexp_replace(_field(F.col("_fields"), 2), r"L\z", ""))
         .withColumn(
@@ -41,8 +44,8 @@ def parse_click_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .withColumn("user_name", F.when(F.col("reject_reason").isNull(), _field(F.col("_fields"), 0)))
         .withColumn("url", F.when(F.col("reject_reason").isNull(), _field(F.col("_fields"), 1)))
         .withColumn("ts_ms", F.when(F.col("reject_reason").isNull(), F.col("ts_ms")))
-        .drop("_fields", "_raw_time")
     )
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct("user_name", "url", "ts_ms", "reject_reason"))))
 
 
 def accepted_clicks(parsed: DataFrame) -> DataFrame:
