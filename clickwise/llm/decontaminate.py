@@ -40,6 +40,15 @@ ml l litre litres liter liters gallon gallons s sec second seconds min minute mi
 months year years mph kmh percent dollar dollars euro euros cent cents usd eur gbp degree degrees w kw v a hz khz mhz
 """.split()
 
+#: Numbers in words, in English, German, French and Spanish; those that are also articles stay ordinary words.
+NUMBER_WORDS = """
+zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+null zwei drei vier fünf sechs sieben acht neun zehn elf zwölf zwanzig dreißig vierzig fünfzig sechzig siebzig achtzig neunzig hundert tausend
+deux trois quatre cinq sept huit neuf dix onze douze vingt trente quarante cinquante soixante mille
+cero dos tres cuatro cinco seis siete ocho nueve diez doce veinte treinta cuarenta cincuenta sesenta setenta ochenta noventa cien mil
+""".split()
+
 #: Window hashes are first looked up in a table of so many bits, 512 KB, on every executor.
 FILTER_BITS = 1 << 22
 
@@ -63,6 +72,25 @@ def _hash_words(texts: list[str]) -> np.ndarray:
 
 
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
+_NUMBER_HASHES = np.sort(_hash_words([word.casefold() for word in NUMBER_WORDS]))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters and digits; signs such as € and quotation marks do not, in any block of Unicode."""
+    inside = _WORD[data]
+    latin = np.flatnonzero(data[:-1] == 0xC2)  # U+0080 to U+00BF, where only ª, µ and º are letters
+    latin = latin[~np.isin(data[latin + 1], [0xAA, 0xB5, 0xBA])]
+    inside[latin] = inside[latin + 1] = False
+    signs = np.flatnonzero(data[:-2] == 0xE2)  # U+2000 to U+2FFF
+    point = (data[signs + 1].astype(np.int64) & 0x3F) << 6 | data[signs + 2] & 0x3F
+    signs = signs[(point < 0x70) | (point >= 0xA0) & (point < 0xD0) | (point >= 0x190) & (point < 0xC00)]
+    for k in range(3):  # punctuation, currencies, arrows and other symbols
+        inside[signs + k] = False
+    return inside
 
 
 def _bare_words(data: np.ndarray, offsets: np.ndarray, symbols: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +99,7 @@ def _bare_words(data: np.ndarray, offsets: np.ndarray, symbols: bool = False) ->
     Signs that stand alone, such as * and +, are words only with ``symbols``.
     """
     starts, ends, firsts = words(data, offsets)
-    inside = _WORD[data]
+    inside = _word_bytes(data)
     before = np.concatenate([[0], np.cumsum(inside)])
     places = np.append(np.flatnonzero(inside), 0)
     kept = before[ends] > before[starts]
@@ -85,15 +113,21 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Template code of each word, the hash of the word itself, and each row's first word."""
     a, b, ends, firsts = _bare_words(data, offsets)
     folded, places = fold_case(data, offsets)
-    values = span_hashes(running_sums(folded), *_bare_words(folded, places)[:2])
+    small, small_ends = _bare_words(folded, places)[:2]
+    values = span_hashes(running_sums(folded), small, small_ends)
     if not len(values):
         return values, values, firsts
-    number = _DIGIT[data[a]]
+    number = _DIGIT[data[a]] | _among(values, _NUMBER_HASHES)
     follows = np.ones(len(a), bool)
     follows[firsts[:-1][firsts[:-1] < len(a)]] = False
     previous = np.arange(len(a)) - 1
-    unit = follows & number[previous] & ~number & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values)
-    name = follows & _CAPITAL[data[a]] & (b - a > 1) & _SMALL[data[np.minimum(a + 1, len(data) - 1)]] & ~_SENTENCE_END[data[ends[previous] - 1]]
+    unit = follows & number[previous] & ~number & _among(values, _UNIT_HASHES)
+    byte = lambda text, at: text[np.minimum(at, len(text) - 1)]
+    # a letter beyond A-Z is a capital if it is another one in small letters
+    capital = _CAPITAL[data[a]] | (data[a] >= 0xC3) & ((data[a] != folded[small]) | (byte(data, a + 1) != byte(folded, small + 1)))
+    second = a + 1 + (data[a] >= 0xC0) + (data[a] >= 0xE0) + (data[a] >= 0xF0)
+    lower = (second < b) & (_SMALL[byte(data, second)] | (byte(data, second) >= 0x80))
+    name = follows & ~number & capital & lower & ~_SENTENCE_END[data[ends[previous] - 1]]
     return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values), values, firsts
 
 

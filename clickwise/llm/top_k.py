@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from clickwise.llm.grouping import key_runs, stored
 from clickwise.session import table_path
 
-#: Vectors in a block of queries and in a block of candidates.
-QUERY_BLOCK = 1024
+#: Vectors in a block of queries and in a block of candidates, and queries that are scored at a time.
+QUERY_BLOCK = 16384
 CANDIDATE_BLOCK = 8192
+QUERY_TILE = 1024
+#: Scores are told apart within this distance from 0; beyond it they count as this.
+LIMIT = (1 << 62) - 1
 #: Each pass tells apart this many powers of two.
 BITS_PER_PASS = 9
 
@@ -35,7 +38,7 @@ def integer_vectors(table: DataFrame) -> DataFrame:
     Vectors that are null or hold a null or non-finite component are left out, as are rows
     without vec_id. Of rows that repeat a vec_id, one stays.
     """
-    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    whole = F.transform("embedding", lambda x: F.greatest(F.floor(256 * x.cast("double")), F.lit(1 - (1 << 63))))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
         table.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(finite)
@@ -52,9 +55,12 @@ def _matrix(block: pa.RecordBatch) -> np.ndarray:
 
 def _scores(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> np.ndarray:
     a, b = _matrix(queries), _matrix(candidates)
-    if a.shape[1] and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2**53:
-        a, b = (x.column("vector").flatten().to_numpy().reshape(x.num_rows, -1) for x in (queries, candidates))
-    return (a @ b.T).astype(np.int64)
+    scores = a @ b.T
+    if not a.shape[1] or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53:
+        return scores.astype(np.int64)
+    # sums of 64-bit products are right if they fit into 64 bits in the end; the rounded scores say whether they do
+    a, b = (x.column("vector").flatten().to_numpy().reshape(x.num_rows, -1) for x in (queries, candidates))
+    return np.where(np.abs(scores) < LIMIT, a @ b.T, np.where(scores < 0, -LIMIT, LIMIT))
 
 
 def _paired(queries: DataFrame, vectors: DataFrame, batches: int, parts: int) -> DataFrame:
@@ -78,7 +84,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     vectors = stored(spark, vectors, "vectors")
     largest = F.max(F.array_max(F.transform("vector", F.abs))).alias("largest")
     size = vectors.agg(F.count("*").alias("n"), F.count_if(is_query).alias("asked"), largest, F.max("dim").alias("dim")).first()
-    bits = (2 * (size.largest or 0) ** 2 * (size.dim or 0) + 1).bit_length()
+    bits = min(LIMIT.bit_length() + 1, (2 * (size.largest or 0) ** 2 * (size.dim or 0) + 1).bit_length())
     batches, parts = -(-size.asked // QUERY_BLOCK) or 1, -(-size.n // CANDIDATE_BLOCK) or 1
     queries = vectors.where(is_query).withColumns({"bin": F.lit(0).cast("long"), "above": F.lit(0).cast("long")})
     offset = 1 << (bits - 1)  # makes all scores positive; the whole range is bin 0
@@ -86,8 +92,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def scored(batches_: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
         for group in key_runs(batches_, _PAIR):
             cut = int(np.searchsorted(group.column("side").to_numpy(), 1))
-            asked, met = group.slice(0, cut), group.slice(cut)
-            if cut and met.num_rows:
+            met = group.slice(cut)
+            for at in range(0, cut if met.num_rows else 0, QUERY_TILE):
+                asked = group.slice(at, min(QUERY_TILE, cut - at))
                 scores = _scores(asked, met) + offset
                 scores[asked.column("vec_id").to_numpy()[:, None] == met.column("vec_id").to_numpy()[None]] = -1
                 yield asked, met, scores

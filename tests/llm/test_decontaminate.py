@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+
+import pyarrow as pa
 
 from clickwise.llm import decontaminate
+from clickwise.llm.text_arrays import text_blocks
 
 DOCS = "doc_id long, text string, item_id string, place string"
 ITEM = "If a train leaves the station with Marta at 40 km per hour and Marta rides for 3 hours, how far from the station is she?"
@@ -69,3 +73,48 @@ def test_short_items_are_found_whole(spark):
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_leaks(docs, items).collect() == []
+
+
+def test_values_in_signs_words_and_accented_names(spark):
+    money = "Ann pays {} euros, Tom pays {} euros and Eva pays {} euros, so who pays most and how much is it?"
+    birds = "There are {} cats, {} dogs and {} birds; {} cats and {} birds leave, so how many stay?"
+    taxi = "On Monday the driver {} drove the old taxi from the harbour to the airport before {} went home for lunch"
+    items = [money.format(40, 35, 20), birds.format("three", "four", "nine", "two", "five"), taxi.format("Étienne", "Étienne")]
+    copies = [
+        (10, money.format("€40", "€35", "€20"), 0, False), (11, money.format("€41", "“36”", "£21"), 0, True),
+        (20, birds.format("six", "7", "twelve", "Four", "acht"), 1, True), (21, items[1], 1, False),
+        (30, taxi.format("Paul", "Paul"), 2, True), (31, taxi.format("Żaneta", "Żaneta"), 2, True), (32, items[2].upper(), 2, False),
+    ]
+    docs = spark.createDataFrame([(i, f"{_noise(i)} {text}", None, None) for i, text, *_ in copies], DOCS)
+    got = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in got) == [(i, item, changed) for i, _, item, changed in copies]
+
+
+def _plain_kinds(text):
+    """The kind of each word, one word after the other."""
+    kinds, before = [], ""
+    for word in re.split("[ \t-\r]+", text):
+        bare = re.sub(r"^[\W_]+|[\W_]+$", "", word)
+        if not bare:
+            continue
+        small = bare.casefold()
+        if bare[0] in "0123456789" or small in decontaminate.NUMBER_WORDS:
+            kinds.append("number")
+        elif kinds and kinds[-1] == "number" and small in decontaminate.UNITS:
+            kinds.append("unit")
+        elif kinds and len(bare) > 1 and bare[0].isupper() and not bare[1].isupper() and bare[1].isalpha() and before[-1] not in ".!?:":
+            kinds.append("name")
+        else:
+            kinds.append("word")
+        before = word
+    return kinds
+
+
+def test_templates_equal_plain_version():
+    pick = random.Random(9)
+    parts = ["Anna", "élan", "Étienne", "ÉTÉ", "two", "Zwölf", "40", "€40", "3.5", "km", "hours", "«Zoé»", "end.", "so:", "–", "...", "語彙", "Юрий", "юг", "x", "I", "it’s", "12kg"]
+    texts = [" ".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(800)]
+    for _, data, offsets in text_blocks(pa.array(texts)):
+        codes, _, firsts = decontaminate.template(data, offsets)
+        kinds = [{1: "number", 2: "unit", 3: "name"}.get(int(c), "word") for c in codes]
+        assert [kinds[a:b] for a, b in zip(firsts[:-1], firsts[1:])] == [_plain_kinds(t) for t in texts]
