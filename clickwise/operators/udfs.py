@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, Protocol
 
 import pandas as pd
@@ -23,6 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from clickwise.operators.scan import DEFAULT_ROWS_PER_RANGE, seq_ranges
 
+# Keys whose accumulators a task holds at a time, and result rows that it hands on together.
+MAX_OPEN_ACCUMULATORS = 100_000
+OUTPUT_ROWS = 10_000
+
 
 def row_function(fn: Callable[..., Any], return_type: T.DataType) -> Callable[..., Column]:
     """Wrap a caller's function of plain Python values as a column function.
@@ -193,35 +199,49 @@ class Accumulator(Protocol):
     def result(self, acc: Any) -> dict[str, Any]: ...
 
 
-def aggregate_by_key(df: DataFrame, key: str, agg: Accumulator, schema: T.StructType) -> DataFrame:
+def aggregate_by_key(
+    df: DataFrame, key: str, agg: Accumulator, schema: T.StructType, max_open: int = MAX_OPEN_ACCUMULATORS
+) -> DataFrame:
     """Aggregate each key with a caller's accumulator.
 
-    Each task folds its own rows into one accumulator per key; the
-    partial accumulators, at most one per task and key, are shuffled by key and
-    merged. A hot key therefore sends one small partial per task,
-    not its rows."""
+    Each task folds its own rows into one accumulator per key and hands them on once
+    ``max_open`` keys are open, so its memory is bounded. The partial accumulators are shuffled by key
+    and merged as they pass, one held at a time. A hot key therefore sends a few small partials
+    per task, not its rows."""
     partial_schema = T.StructType(
         [df.schema[key], T.StructField("_acc", T.BinaryType())]
     )
 
+    def packed(accs: dict[Any, Any]) -> pa.RecordBatch:
+        return _batch([{key: k, "_acc": pickle.dumps(a)} for k, a in accs.items()], partial_schema)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[Any, Any] = {}
         for batch in batches:
             for rec in batch.to_pylist():
                 k = rec[key]
+                if k not in accs and len(accs) >= max_open:
+                    yield packed(accs)
+                    accs = {}
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), rec)
         if accs:
-            yield _batch([{key: k, "_acc": pickle.dumps(a)} for k, a in accs.items()], partial_schema)
-
-    def merge(rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
-        acc = agg.create()
-        for rec in rows:
-            acc = agg.merge(acc, pickle.loads(rec["_acc"]))
-        out = agg.result(acc)
-        out[key] = rows[0][key]
-        return [out]
+            yield packed(accs)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partials = ((rec[key], pickle.loads(rec["_acc"])) for batch in batches for rec in batch.to_pylist())
+        out: list[dict[str, Any]] = []
+        for k, same in groupby(partials, key=itemgetter(0)):
+            acc = agg.create()
+            for _, other in same:
+                acc = agg.merge(acc, other)
+            out.append({**agg.result(acc), key: k})
+            if len(out) == OUTPUT_ROWS:
+                yield _batch(out, schema)
+                out = []
+        if out:
+            yield _batch(out, schema)
 
-    return map_sorted_groups(df.mapInArrow(partial, partial_schema), [key], [], merge, schema)
+    return df.mapInArrow(partial, partial_schema).repartition(key).sortWithinPartitions(key).mapInArrow(merge, schema)
 
 
 def apply_per_window(

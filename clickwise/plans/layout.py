@@ -14,7 +14,7 @@ from clickwise.sources.tables import read_clicks, read_numbers
 def random_shards(spark: SparkSession, tables_dir: str, n: int = 4, seed: int = 42) -> DataFrame:
     """Each click's shard in 0..n-1, chosen at random but repeatably."""
     laid = L.random_shards(read_clicks(spark, tables_dir).select("seq"), n, seed)
-    return laid.select("seq", F.spark_partition_id().alias("shard"))
+    return laid.select("seq", "shard")
 
 
 def rebalance(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
@@ -27,7 +27,7 @@ def route_by_key(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     numbers = read_numbers(spark, tables_dir)
     key = F.coalesce(F.pmod(F.col("value"), F.lit(2)), F.lit(0))
     laid = L.route_by_key(numbers, key, n)
-    return laid.select("seq", "value", F.spark_partition_id().alias("shard"))
+    return laid.select("seq", "value", "shard")
 
 
 def sharded_number_source(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:

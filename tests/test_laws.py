@@ -8,7 +8,14 @@ import os
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickwise.operators import layout as operators_layout
+from clickwise.operators.udfs import aggregate_by_key
 from clickwise.plans import layout, sessions, sketches, udfs, windows
+from clickwise.sources.tables import read_clicks, read_numbers
+from clickwise.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +132,30 @@ def test_leaderboard_explodes_to_top_n(spark, tables):
     flat = sorted((b.window_start_ms, e.rank, e.url, e.cnt) for b in board for e in b.top)
     top = sorted((r.window_start_ms, r.rank, r.url, r.cnt) for r in windows.url_top_n_sliding(spark, tables).collect())
     assert flat == top
+
+
+def test_partitions_hold_one_shard_each(spark, tables):
+    clicks = read_clicks(spark, tables).select("seq")
+    for laid in (operators_layout.random_shards(clicks, 3, parts=4), operators_layout.rebalance(clicks, 3, parts=4)):
+        held = laid.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("shard").alias("shards"), F.first("shard").alias("shard")).collect()
+        assert {r.shards for r in held} == {1} and len(held) == 12
+        assert sorted(r.shard for r in held) == [0] * 4 + [1] * 4 + [2] * 4
+
+
+def test_routing_a_stream(spark, tables, tmp_path):
+    numbers = read_numbers(spark, tables)
+    numbers.repartition(3).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(numbers.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    routed = operators_layout.route_by_key(stream, F.coalesce(F.pmod("value", F.lit(2)), F.lit(0)), 3)
+    jobs.append_lines(routed, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("seq", "value", "shard").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, layout.route_by_key(spark, tables).collect()))
+
+
+def test_accumulators_handed_on_early_merge_to_the_same(spark, tables):
+    """More keys than a task may keep open, and one key in every task."""
+    rows = spark.range(0, 600, numPartitions=6).selectExpr("if(id % 3 = 0, 'hot', concat('u', id % 50)) AS user_name", "concat('p', id % 7) AS url")
+    schema = T.StructType([rows.schema["user_name"], T.StructField("clicks", T.LongType()), T.StructField("distinct_urls", T.LongType()), T.StructField("ratio", T.DoubleType())])
+    got = aggregate_by_key(rows, "user_name", udfs.ClicksPerUrl(), schema, max_open=2)
+    expected = rows.groupBy("user_name").agg(F.count("*").alias("clicks"), F.count_distinct("url").alias("distinct_urls"))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect()))
