@@ -9,9 +9,9 @@ machine, so the corpus is first dealt into parts that cannot share a passage:
   strings have equal anchors, so they need to be looked for only among strings of the same one.
 * Neighbouring strings mostly share their anchor. Such a stretch is one row, with a hash of
   all its bytes. Stretches that are repeated whole, most of all text in copies, are settled by it.
-* For anchors with different stretches, one of each kind is fetched as text, and suffix order and
-  previous factors are computed over many anchors at a time. Anchors with very many stretches
-  are dealt out string by string.
+* For anchors with different stretches, one of each kind is fetched as text, and the suffixes of many anchors are
+  sorted by their first 100 bytes. Of those that agree in them, all but the earliest repeat, so the
+  lengths of longer matches need not be known. Anchors with very many stretches are dealt out string by string.
 """
 
 from __future__ import annotations
