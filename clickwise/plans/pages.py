@@ -1,10 +1,11 @@
-"""Page analytics: where visitors go next, and where their sessions begin and end."""
+"""Page analytics: where visitors go next, where their sessions begin and end, and which products lead to a checkout."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import pages as P
+from clickwise.operators.funnel import conversion_funnel
 from clickwise.plans.sessions import GAP_MS
 from clickwise.sources.tables import read_clicks
 
@@ -17,3 +18,8 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_entry_exit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: views, sessions that began or ended there, and the share of one-click sessions."""
     return P.entries_and_exits(P.page_views(read_clicks(spark, tables_dir)), GAP_MS)
+
+
+def product_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product page: viewers, and how many of them opened the cart and then checked out within an hour."""
+    return conversion_funnel(read_clicks(spark, tables_dir))

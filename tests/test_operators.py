@@ -14,6 +14,7 @@ from clickwise.functions.tokens import space_tokens
 from clickwise.operators import lateness as L
 from clickwise.operators import running as R
 from clickwise.operators import udfs as U
+from clickwise.operators.funnel import conversion_funnel
 from clickwise.operators.scan import prior_max, running
 from clickwise.operators.sessions import session_summary, with_session_start
 from clickwise.operators.windows import windowed_counts, with_high_mark
@@ -186,3 +187,21 @@ def test_large_integers_stay_exact_beside_nulls(spark):
     df = spark.createDataFrame([("a", 1, 2**53 + 1), ("a", 2, None)], NUMBERS)
     text = U.row_function(lambda v: repr(v), T.StringType())
     assert [r[0] for r in df.orderBy("seq").select(text("v")).collect()] == ["9007199254740993", "None"]
+
+
+def test_funnel_equals_looking_at_every_chain(spark):
+    """Few users and times, so that steps fall together, on slot borders and just beyond the limit."""
+    pick = random.Random(4)
+    pages = ["./prod?id=1", "./prod?id=2", "./cart", "./checkout", "./CART", None]
+    rows = [(pick.choice(["a", "b", "c", None]), pick.choice(pages), pick.choice([None, *range(-12, 40)])) for _ in range(150)]
+    got = conversion_funnel(spark.createDataFrame(rows, "user_name string, url string, ts_ms long"), within_ms=5).collect()
+    known = {r for r in rows if None not in r}
+    expected = {}
+    for user, url, ts in known:
+        if url.startswith("./prod?id="):
+            carts = [c for u, p, c in known if u == user and p == "./cart" and ts < c <= ts + 5]
+            paid = any(u == user and p == "./checkout" and c < k <= ts + 5 for c in carts for u, p, k in known)
+            steps = expected.setdefault(url, {}).setdefault(user, [False, False])
+            steps[:] = steps[0] or bool(carts), steps[1] or paid
+    expected = [(url, len(users), sum(s[0] for s in users.values()), sum(s[1] for s in users.values())) for url, users in expected.items()]
+    assert sorted(map(tuple, got)) == sorted(expected)
