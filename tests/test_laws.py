@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from clickwise.operators import layout as operators_layout
 from clickwise.operators.udfs import aggregate_by_key
 from clickwise.plans import layout, sessions, sketches, udfs, windows
+from clickwise.sources.numbers import read_sharded_numbers
 from clickwise.sources.tables import read_clicks, read_numbers
 from clickwise.streaming import jobs
 
@@ -159,3 +160,23 @@ def test_accumulators_handed_on_early_merge_to_the_same(spark, tables):
     got = aggregate_by_key(rows, "user_name", udfs.ClicksPerUrl(), schema, max_open=2)
     expected = rows.groupBy("user_name").agg(F.count("*").alias("clicks"), F.count_distinct("url").alias("distinct_urls"))
     assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect()))
+
+
+def test_sharded_source_reads_folders_and_streams(spark, tables, tmp_path):
+    folder, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    numbers = read_numbers(spark, tables)
+    half = F.pmod("seq", F.lit(2)) == 0
+
+    def run():
+        stream = read_sharded_numbers(spark, folder, 2, stream=True)
+        query = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).start()
+        query.processAllAvailable()
+        query.stop()
+
+    numbers.where(half).repartition(3).write.parquet(folder)
+    run()
+    numbers.where(~half).repartition(2).write.mode("append").parquet(folder)
+    run()
+    expected = sorted((r.value % 2, r.seq, r.value) for r in numbers.where("value IS NOT NULL").collect() if r.value >= 0 or r.value % 2 == 0)
+    assert sorted(map(tuple, read_sharded_numbers(spark, folder).collect())) == expected
+    assert sorted(map(tuple, spark.read.parquet(out).select("task", "seq", "value").collect())) == expected
