@@ -51,7 +51,9 @@ class _Shards:
         groups = [(f, g) for f in files for g in range(pq.read_metadata(f, filesystem=system).num_row_groups)]
         return [ShardPart(shard, f, g) for shard in range(self.shards) for f, g in groups]
 
-    def read(self, partition: ShardPart) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ShardPart | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark plans one task also when there is nothing to read
+            return
         system, _ = fs.FileSystem.from_uri(self.path)
         with system.open_input_file(partition.file) as source:
             table = pq.ParquetFile(source).read_row_group(partition.row_group, columns=["seq", "value"])

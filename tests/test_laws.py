@@ -173,7 +173,9 @@ def test_sharded_source_reads_folders_and_streams(spark, tables, tmp_path):
         query.processAllAvailable()
         query.stop()
 
-    numbers.where(half).repartition(3).write.parquet(folder)
+    numbers.limit(0).write.parquet(folder)
+    assert read_sharded_numbers(spark, folder).collect() == []
+    numbers.where(half).repartition(3).write.mode("append").parquet(folder)
     run()
     numbers.where(~half).repartition(2).write.mode("append").parquet(folder)
     run()
