@@ -1,10 +1,12 @@
-"""Page analytics: where visitors go next, where their sessions begin and end, and which products lead to a checkout."""
+"""Page analytics: where visitors go next, where their sessions begin and end, and which products
+lead to a checkout or share their viewers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import pages as P
+from clickwise.operators.coviews import most_similar_audiences
 from clickwise.operators.funnel import conversion_funnel
 from clickwise.plans.sessions import GAP_MS
 from clickwise.sources.tables import read_clicks
@@ -23,3 +25,8 @@ def page_entry_exit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product page: viewers, and how many of them opened the cart and then checked out within an hour."""
     return conversion_funnel(read_clicks(spark, tables_dir))
+
+
+def product_coviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers also looked at: per product page, the five others whose audience overlaps most with its own."""
+    return most_similar_audiences(read_clicks(spark, tables_dir))

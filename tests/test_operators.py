@@ -14,6 +14,7 @@ from clickwise.functions.tokens import space_tokens
 from clickwise.operators import lateness as L
 from clickwise.operators import running as R
 from clickwise.operators import udfs as U
+from clickwise.operators.coviews import most_similar_audiences
 from clickwise.operators.funnel import conversion_funnel
 from clickwise.operators.scan import prior_max, running
 from clickwise.operators.sessions import session_summary, with_session_start
@@ -205,3 +206,23 @@ def test_funnel_equals_looking_at_every_chain(spark):
             steps[:] = steps[0] or bool(carts), steps[1] or paid
     expected = [(url, len(users), sum(s[0] for s in users.values()), sum(s[1] for s in users.values())) for url, users in expected.items()]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+@pytest.mark.parametrize("few", [0, 4, 100])
+def test_shared_audiences_equal_all_pairs(spark, few):
+    """Users counted by pairs, by matrices of several blocks, or some by each."""
+    rng = random.Random(few)
+    clicks = [("all", f"./prod?id={p}") for p in range(12)] + [(None, "./prod?id=1"), ("u1", None), ("u1", "./home"), ("lone", "./prod?id=x")]
+    clicks += [(f"u{rng.randrange(9)}", f"./prod?id={rng.randrange(12)}") for _ in range(60)]
+    audience = {}
+    for user, url in clicks:
+        if user and url and url.startswith("./prod?id="):
+            audience.setdefault(url, set()).add(user)
+    expected = []
+    for a, users in audience.items():
+        near = sorted((-len(users & o) / len(users | o), -len(users & o), b) for b, o in audience.items() if b != a and users & o)
+        expected += [(a, rank, b, -common, -share) for rank, (share, common, b) in enumerate(near[:5], 1)]
+    df = spark.createDataFrame(clicks, "user_name string, url string")
+    got = most_similar_audiences(df, few=few, block_users=3, block_products=5)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert most_similar_audiences(df.limit(0)).collect() == []
