@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.tokens import space_tokens
-from clickwise.operators.scan import DEFAULT_MAX_GROUP_ROWS, running_many, value_ranges
+from clickwise.operators.scan import DEFAULT_MAX_GROUP_ROWS, DEFAULT_ROWS_PER_RANGE, Ranged, running_many, value_ranges
+from clickwise.session import scratch_path
 
-# Lines per order range inside one file, so that even one huge file splits into ranges.
-LINES_PER_RANGE = 1_000_000
+# Lines of a file that are counted together, so that even one huge file splits into ranges.
+LINES_PER_BLOCK = 100_000
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -47,18 +48,35 @@ def top_words(counts: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "cnt")
 
 
+def _reading_ranges(tokens: DataFrame, rows_per_range: int, lines_per_block: int) -> Ranged:
+    """Cut the reading order into ranges of about ``rows_per_range`` tokens, each of many small files or part of a large one.
+
+    Tokens are counted per block of lines in a file. Spark sorts these counts over its tasks, and they are written, so that the
+    order of the parts is fixed; totals of the parts and a running sum inside each give every block its place."""
+    spark, rows = tokens.sparkSession, tokens.count()
+    if rows <= rows_per_range:
+        return value_ranges(tokens, F.lit(0).cast("long"), 1, rows)
+    block = F.floor(F.col("line_no") / F.lit(lines_per_block)).cast("long")
+    tokens = tokens.withColumn("_block", block)
+    counts = tokens.groupBy("file_name", "_block").agg(F.count("*").alias("_n"))
+    folder = scratch_path(spark, "reading-order")
+    counts.repartitionByRange("file_name", "_block").withColumn("_part", F.spark_partition_id().cast("long")).write.parquet(folder)
+    placed = running_many(
+        value_ranges(spark.read.schema("file_name string, _block long, _n long, _part long").parquet(folder), F.col("_part"),
+                     int(spark.conf.get("spark.sql.shuffle.partitions")), rows),
+        [(F.col("_n"), "sum", "_end")], order_cols=["file_name", "_block"],
+    )
+    ranges = placed.select("file_name", "_block", F.floor((F.col("_end") - 1) / rows_per_range).cast("long").alias("_range"))
+    return value_ranges(tokens.join(ranges, ["file_name", "_block"]).drop("_block"), F.col("_range"), rows // rows_per_range + 1, rows)
+
+
 def running_word_count(lines: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                       lines_per_range: int = LINES_PER_RANGE) -> DataFrame:
+                       rows_per_range: int = DEFAULT_ROWS_PER_RANGE, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each token with the number of equal tokens at or before it in reading order
-    (file_name, line_no, pos). Frequent words are split into ranges of (file, line
-    block), so the most common word never lands in one task."""
-    tokens = tokenize(lines).withColumnRenamed("token", "word")
-    rows, files = tokens.agg(F.count(F.lit(1)), F.count_distinct("file_name")).first()
-    block = F.floor(F.col("line_no") / F.lit(lines_per_range)).cast("long")
-    bound = (files or 0) + (rows or 0) // lines_per_range + 1
-    ranged = value_ranges(tokens, F.struct(F.col("file_name"), block), bound, rows or 0)
+    (file_name, line_no, pos). Frequent words are split into ranges of that order, whose number follows the
+    tokens and not the files, so the most common word never lands in one task."""
     out = running_many(
-        ranged,
+        _reading_ranges(tokenize(lines).withColumnRenamed("token", "word"), rows_per_range, lines_per_block),
         [(F.lit(1).cast("long"), "sum", "cnt")],
         order_cols=["file_name", "line_no", "pos"],
         keys=["word"],

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwise.functions.render import render_click, utc_hour_folder
 from clickwise.functions.tokens import space_tokens
 from clickwise.sinks.keyed_table import upsert_batch
 from clickwise.sources.tables import CLICK_SCHEMA
@@ -56,36 +55,6 @@ def read_text_stream(
     )
 
 
-def archive_clicks(
-    clicks: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    roll_interval: str = "15 minutes",
-    max_records_per_file: int = 5_000_000,
-) -> StreamingQuery:
-    """Archive clicks as UTF-8 ``Event{...}`` lines in one folder per UTC arrival hour.
-
-    A part file is finished at every trigger (``roll_interval``, which also bounds
-    how long an idle file stays open) and capped by ``max_records_per_file`` as an
-    approximation of a size limit; files become visible only when the micro-batch
-    commits to the checkpoint, so a restart neither loses nor repeats a line."""
-    lines = clicks.select(
-        render_click(F.col("user_name"), F.col("url"), F.col("ts_ms")).alias("line"),
-        utc_hour_folder(F.unix_millis("arrived_at")).alias("hour"),
-    )
-    writer = (
-        lines.writeStream.format("text")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .option("lineSep", "\n")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("hour")
-        .outputMode("append")
-    )
-    return _start(writer, available_now, roll_interval)
-
-
 def append_lines(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                  interval: str = "1 minute") -> StreamingQuery:
     """Append streamed lines (file_name, value) to a parquet table, exactly once."""

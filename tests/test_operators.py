@@ -14,6 +14,7 @@ from clickwise.functions.tokens import space_tokens
 from clickwise.operators import lateness as L
 from clickwise.operators import running as R
 from clickwise.operators import udfs as U
+from clickwise.operators import words as W
 from clickwise.operators.coviews import most_similar_audiences
 from clickwise.operators.funnel import conversion_funnel
 from clickwise.operators.scan import prior_max, running
@@ -226,3 +227,20 @@ def test_shared_audiences_equal_all_pairs(spark, few):
     got = most_similar_audiences(df, few=few, block_users=3, block_products=5)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert most_similar_audiences(df.limit(0)).collect() == []
+
+
+def test_running_word_count_over_packed_files(spark):
+    """Many small files share a range; a long one is cut into several."""
+    rng = random.Random(3)
+    lines = [(f"f{f:03d}", n, " ".join(rng.choice("aab") for _ in range(3))) for f in range(40) for n in range(1, 60 if f == 7 else 3)]
+    seen, expected = {}, []
+    for file, n, value in lines:
+        for pos, word in enumerate(value.split(" ")):
+            seen[word] = seen.get(word, 0) + 1
+            expected.append((file, n, pos, word, seen[word]))
+    df = spark.createDataFrame(lines, "file_name string, line_no int, value string").repartition(5)
+    got = W.running_word_count(df, max_group_rows=20, rows_per_range=50, lines_per_block=10)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    ranged = W._reading_ranges(W.tokenize(df), 50, 10).df
+    assert ranged.select("_rng").distinct().count() <= len(expected) // 50 + 1
+    assert ranged.where("file_name = 'f007'").select("_rng").distinct().count() > 1
