@@ -1,21 +1,27 @@
 """A keyed table kept current by merging batches of changes (upsert), without an
 external table format.
 
-The table is a folder of complete versions, ``v=<batch id>``. Merging batch ``b``
-reads version ``b - 1``, replaces the rows of changed keys and inserts new keys, and
-overwrites version ``b``. Rerunning a batch after a failure therefore rewrites the
-same version from the same inputs: the table changes once per batch, never twice.
-A ``_SUCCESS`` marker tells finished versions from interrupted ones; readers and
-restarts use the latest finished version.
+Keys are dealt over hash buckets. Merging a batch reads the newest rows of the buckets
+that its keys fall into and publishes these buckets anew, all in one step; other buckets
+stay as they are. A batch that is replayed after a failure finds itself published and
+changes nothing. A bucket's rows are those of the last batch that touched it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.sinks.batches import batch_path, publish_batch, published_batches
+
+# Buckets of a table. The number must stay the same over a table's life.
+BUCKETS = 32
+
+# Folders that this process has published: only these are removed once they are outdated.
+_own_folders: set[str] = set()
+
 
 def finished_versions(spark: SparkSession, path: str) -> list[int]:
     """Ids of the finished versions under ``path``, ascending."""
@@ -32,53 +38,81 @@ def finished_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Id of the last finished batch, or None for an empty table."""
-    versions = finished_versions(spark, path)
-    return versions[-1] if versions else None
+def _bucket_folders(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """Per bucket its published folders, the newest last."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in files.globStatus(hadoop_path(f"{path}/rows/batch=*/bucket=*")) or []:
+        batch, bucket = (int(p.getName().split("=")[1]) for p in (status.getPath().getParent(), status.getPath()))
+        found.append((batch, bucket))
+    folders: dict[int, list[str]] = {}
+    for batch, bucket in sorted(found):
+        folders.setdefault(bucket, []).append(f"{batch_path(path, batch)}/bucket={bucket}")
+    return folders
+
+
+def _remove_outdated(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Remove those of ``folders`` that this process wrote, and batches of its own left without any."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder in _own_folders.intersection(folders):
+        path = hadoop_path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.delete(path, True)
+        _own_folders.remove(folder)
+        if not files.globStatus(hadoop_path(path.getParent(), "bucket=*")):
+            files.delete(path.getParent(), True)
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table as of its latest finished batch (empty before the first)."""
-    v = latest_version(spark, path)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={v}")
+    """The table as of its latest published batch (empty before the first)."""
+    newest = [folders[-1] for folders in _bucket_folders(spark, path).values()]
+    return spark.read.schema(schema).parquet(*newest) if newest else spark.createDataFrame([], schema)
 
 
-def upsert_batch(
-    changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str
+def _merge_batch(
+    changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str, buckets: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Merge ``changes`` (one row per changed key, holding its new values) into the
-    table as version ``batch_id``, built from version ``batch_id - 1``."""
+    """Publish ``merge(stored rows, changes)`` for the buckets that ``changes`` touches.
+
+    The rows that a bucket had before its last change stay too, for readers that have begun on them."""
     spark = changes.sparkSession
+    if batch_id in published_batches(spark, path):
+        return
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+    folders = _bucket_folders(spark, path)
+    stored = [folders[b][-1] for b in touched if b in folders]
+    merged = merge(spark.read.schema(schema).parquet(*stored), changes) if stored else changes
+    publish_batch(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), path, batch_id, ["bucket"])
+    _own_folders.update(f"{batch_path(path, batch_id)}/bucket={b}" for b in touched)
+    _remove_outdated(spark, [folder for b in touched for folder in folders.get(b, [])[:-1]])
+
+
+def upsert_batch(
+    changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str, buckets: int = BUCKETS
+) -> None:
+    """Merge ``changes`` (one row per changed key, holding its new values) into the table."""
     keys = list(keys)
-    done = [v for v in finished_versions(spark, path) if v < batch_id]
-    if done:
-        previous = spark.read.schema(schema).parquet(f"{path}/v={done[-1]}")
-        kept = previous.join(changes.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changes.select(*previous.columns))
-    else:
-        merged = changes
-    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+
+    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+    _merge_batch(changes, path, batch_id, keys, schema, buckets, replace)
 
 
 def add_counts_batch(
-    delta: DataFrame, path: str, batch_id: int, keys: str | Sequence[str], count_col: str = "cnt"
+    delta: DataFrame, path: str, batch_id: int, keys: str | Sequence[str], count_col: str = "cnt", buckets: int = BUCKETS
 ) -> None:
-    """Add per-key count increments to a keyed count table as version ``batch_id``."""
-    spark = delta.sparkSession
+    """Add per-key count increments to a keyed count table."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     types = dict(delta.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{count_col} bigint"])
-    done = [v for v in finished_versions(spark, path) if v < batch_id]
-    inc = delta.groupBy(*keys).agg(F.sum(count_col).cast("long").alias("_inc"))
-    if done:
-        previous = spark.read.schema(schema).parquet(f"{path}/v={done[-1]}")
-        changed = (
-            inc.join(previous, keys, "left")
-            .select(*keys, (F.coalesce(F.col(count_col), F.lit(0)) + F.col("_inc")).alias(count_col))
-        )
-    else:
-        changed = inc.select(*keys, F.col("_inc").alias(count_col))
-    upsert_batch(changed, path, batch_id, keys, schema)
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
+
+    _merge_batch(
+        total(delta), path, batch_id, keys, schema, buckets, lambda stored, new: total(stored.unionByName(new))
+    )
