@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -51,6 +52,20 @@ def test_odd_texts_and_parts_of_long_ones(monkeypatch):
     assert np.allclose(quality.score_texts(net, pa.array(texts, pa.string())), whole, atol=1e-5)
 
 
+def test_scores_equal_a_plain_loop():
+    """Every filter over every chunk of eight bytes, four apart, one number at a time."""
+    net = quality.fit([b"good text", b"%% ##"], np.array([1.0, 0.0]))
+    for text in ["", "a", "abcdefgh", "abcdefghijklm", "\u00e9t\u00e9 " * 9]:
+        data, best = text.encode(), [-math.inf] * quality.FILTERS
+        for start in range(0, max(1, len(data) - quality.CHUNK + quality.STRIDE), quality.STRIDE):
+            chunk = data[start : start + quality.CHUNK].ljust(quality.CHUNK, b"\0")
+            inputs = [float(x) for byte in chunk for x in net.bytes[byte]]
+            for f in range(quality.FILTERS):
+                best[f] = max(best[f], net.bias[f] + sum(x * w for x, w in zip(inputs, net.filters[:, f])))
+        logit = net.constant[0] + sum(math.tanh(b) * w for b, w in zip(best, net.output))
+        assert quality.score_texts(net, pa.array([text]))[0] == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert quality.good_documents(docs, labels).collect() == []

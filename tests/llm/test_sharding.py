@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 from clickwise.llm import sharding
@@ -35,3 +36,22 @@ def test_most_cells_stay_when_a_shard_is_added():
     sizes = {c: 100 for c in range(0, sharding.CELLS, 16)}
     before, after = sharding.assign_cells(sizes, 8), sharding.assign_cells(sizes, 9)
     assert sum(before[c] != after[c] for c in sizes) < 0.4 * len(sizes)
+
+
+def test_cells_go_to_the_first_shard_clockwise_with_room():
+    """A plain walk around the ring, cell by cell, with a few cells of very different size."""
+    sizes = {(c * 977) % sharding.CELLS: 1 + c * c % 301 for c in range(2000)}
+    shards, nodes = 5, {}
+    for shard in range(shards):
+        for k in range(sharding.VIRTUAL_NODES):
+            cell = int(hashlib.sha256(f"{shard}/{k}".encode()).hexdigest()[:16], 16) % sharding.CELLS
+            nodes.setdefault(cell, []).append(shard)  # nodes may share a cell; the smaller shard comes first
+    bound, loads, expected = sum(sizes.values()) * (1 + sharding.SLACK) / shards, [0] * shards, {}
+    for cell in sorted(sizes, key=lambda c: (-sizes[c], c)):
+        at = cell
+        while not (free := [s for s in nodes.get(at, []) if loads[s] + sizes[cell] <= bound]):
+            at = (at + 1) % sharding.CELLS
+            assert at != cell, "no room anywhere"
+        loads[free[0]] += sizes[cell]
+        expected[cell] = free[0]
+    assert sharding.assign_cells(sizes, shards) == expected
