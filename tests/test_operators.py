@@ -244,3 +244,44 @@ def test_running_word_count_over_packed_files(spark):
     ranged = W._reading_ranges(W.tokenize(df), 50, 10).df
     assert ranged.select("_rng").distinct().count() <= len(expected) // 50 + 1
     assert ranged.where("file_name = 'f007'").select("_rng").distinct().count() > 1
+
+
+class Diary:
+    """Notes in a file what happens to it; fails on a row of value -1, and in setup if told to."""
+
+    def __init__(self, folder, fail_setup=False):
+        self.folder, self.fail_setup = folder, fail_setup
+
+    def note(self, what):
+        with open(f"{self.folder}/{self.task}", "a") as diary:
+            diary.write(what + "\n")
+
+    def setup(self, task_index):
+        self.task = task_index
+        self.note("setup")
+        if self.fail_setup:
+            raise ValueError("setup failed")
+
+    def apply(self, batch, task_index):
+        self.note("apply")
+        if (batch["id"] == -1).any():
+            raise ValueError("row failed")
+        return batch
+
+    def teardown(self):
+        self.note("teardown")
+
+
+@pytest.mark.parametrize(("first", "fail_setup"), [(0, False), (-1, False), (0, True)])
+def test_task_functions_set_up_and_tear_down_once(spark, tmp_path, first, fail_setup):
+    folder = str(tmp_path)
+    rows = U.map_partitions(spark.range(first, 90, numPartitions=3), lambda: Diary(folder, fail_setup), "id long")
+    if first < 0 or fail_setup:
+        with pytest.raises(Exception, match="failed"):
+            rows.collect()
+    else:
+        assert rows.count() == 90 and len(list(tmp_path.iterdir())) == 3
+    for diary in tmp_path.iterdir():
+        notes = diary.read_text().split()
+        assert (notes[0], notes[-1]) == ("setup", "teardown")
+        assert notes.count("setup") == notes.count("teardown") == 1
