@@ -1,10 +1,11 @@
-"""User session jobs: summaries and page paths with a 2 s inactivity gap."""
+"""User session jobs with a 2 s inactivity gap: summaries, page paths and visitors present at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import sessions as S
+from clickwise.operators.presence import peak_visitors
 from clickwise.sources.tables import read_clicks
 
 GAP_MS = 2_000
@@ -30,3 +31,8 @@ def session_user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.watermark_sessions(read_clicks(spark, tables_dir), GAP_MS).select(
         "user_name", "cnt", "session_start_ms", "session_end_ms"
     )
+
+
+def concurrent_visitors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour the largest number of visitors on the site at the same moment, and when that was."""
+    return peak_visitors(read_clicks(spark, tables_dir), GAP_MS)

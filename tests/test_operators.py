@@ -17,6 +17,7 @@ from clickwise.operators import udfs as U
 from clickwise.operators import words as W
 from clickwise.operators.coviews import most_similar_audiences
 from clickwise.operators.funnel import conversion_funnel
+from clickwise.operators.presence import peak_visitors
 from clickwise.operators.scan import prior_max, running
 from clickwise.operators.sessions import session_summary, with_session_start
 from clickwise.operators.windows import windowed_counts, with_high_mark
@@ -285,3 +286,24 @@ def test_task_functions_set_up_and_tear_down_once(spark, tmp_path, first, fail_s
         notes = diary.read_text().split()
         assert (notes[0], notes[-1]) == ("setup", "teardown")
         assert notes.count("setup") == notes.count("teardown") == 1
+
+
+def test_peak_visitors_counts_every_millisecond(spark):
+    """Stays that touch, overlap, repeat or cross the hour, and times at the ends of the range."""
+    rng, hour, stay = random.Random(4), 3_600_000, 20
+    clicks = [(f"u{rng.randrange(5)}", h * hour + rng.randrange(-40, 120)) for h in (-1, 0, 1, 7) for _ in range(25)]
+    clicks += [("u1", hour * 3 - 20), ("u1", hour * 3 - 40), ("u2", hour * 5 - 1), (None, 5), ("u1", None)] + clicks[:4]
+    present = {}
+    for user, ts in clicks:
+        for t in range(ts, ts + stay) if user and ts is not None else ():
+            present.setdefault(t // hour * hour, {}).setdefault(t, set()).add(user)
+    expected = []
+    for start, moments in present.items():
+        most = max(len(u) for u in moments.values())
+        expected.append((start, most, min(t for t, u in moments.items() if len(u) == most)))
+    highest, lowest = 2**63 - 1, -(2**63)
+    expected.append((highest // hour * hour, 1, highest))
+    schema = "user_name string, ts_ms long"
+    got = peak_visitors(spark.createDataFrame(clicks + [("u1", highest), ("u1", lowest)], schema), stay)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert peak_visitors(spark.createDataFrame([], schema), stay).collect() == []

@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     "name",
     ["url_top_n_sliding", "late_url_counts", "window_close_audit", "running_max", "user_session_summary",
      "click_log_ingest", "tokenize", "page_transitions", "page_entry_exit_report",
-     "product_conversion_funnel", "product_coviews"],
+     "product_conversion_funnel", "product_coviews", "concurrent_visitors_hourly"],
 )
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     """The odd copy of the tables holds nulls, repeated rows and repeated keys."""
