@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators.scan import DEFAULT_MAX_GROUP_ROWS, DEFAULT_ROWS_PER_RANGE, running_many, time_ranges
-from clickwise.operators.sessions import ORDER, with_session_start
+from clickwise.operators.sessions import ORDER, with_session_ends
 
 
 def page_views(clicks: DataFrame) -> DataFrame:
@@ -43,20 +43,9 @@ def transitions(
 def entries_and_exits(views: DataFrame, gap_ms: int) -> DataFrame:
     """Per page: views, sessions that began, ended, or began and ended there with one click,
     and the share of such bounces among the sessions that began there (null if none did)."""
-    step = F.struct("ts_ms", "seq", "url")
-    ends = with_session_start(views, gap_ms).groupBy("user_name", "session_start_ms").agg(
-        F.min(step)["url"].alias("first"), F.max(step)["url"].alias("last"), F.count(F.lit(1)).alias("clicks")
+    begins, ends = F.col("begins"), F.col("ends")
+    totals = with_session_ends(views, gap_ms, order=[*ORDER, "url"]).groupBy("url").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if(begins).alias("entries"), F.count_if(ends).alias("exits"),
+        F.count_if(begins & ends).alias("bounces"),
     )
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    bounce = F.when(F.col("clicks") == 1, one).otherwise(none)
-    marks = ends.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("first").alias("url"), none.alias("views"), one.alias("entries"), none.alias("exits"), bounce.alias("bounces")),
-                F.struct(F.col("last").alias("url"), none.alias("views"), none.alias("entries"), one.alias("exits"), none.alias("bounces")),
-            )
-        )
-    )
-    seen = views.select("url", one.alias("views"), none.alias("entries"), none.alias("exits"), none.alias("bounces"))
-    totals = seen.unionByName(marks).groupBy("url").agg(*[F.sum(c).alias(c) for c in ("views", "entries", "exits", "bounces")])
     return totals.withColumn("bounce_rate", F.when(F.col("entries") > 0, F.col("bounces") / F.col("entries")))

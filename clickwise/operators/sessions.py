@@ -2,19 +2,22 @@
 
 Per user, rows sorted by (ts_ms, seq) start a new session when the gap to the
 previous row's time exceeds the gap (a gap of exactly the gap stays in the session).
-Both steps are keyed running scans (previous time, then the start of the current
-session) over ranges of event time sized by exact counts, so a hot user's rows are
-split across tasks instead of being sorted in one.
+Rows are compared with their neighbours inside slots of time. The start of the current
+session is then a keyed running scan over ranges of event time sized by exact counts. So a
+hot user's rows are split across tasks instead of being sorted in one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.scan import (
     DEFAULT_MAX_GROUP_ROWS,
     DEFAULT_ROWS_PER_RANGE,
+    SLOT_MS,
     Ranged,
     prior_max,
     running_many,
@@ -27,6 +30,23 @@ ORDER = ["ts_ms", "seq"]
 LOWEST_MARK = -(2**63)
 
 
+def with_session_ends(clicks: DataFrame, gap_ms: int, slot_ms: int = SLOT_MS, order: Sequence[str] = ORDER) -> DataFrame:
+    """Rows with user and time, with ``begins`` and ``ends``: whether each is the first or last of its session.
+
+    Only rows within ``gap_ms`` decide that. So time is cut into slots that also see the rows up to a gap away
+    on either side, and a busy user's slots are sorted in tasks of their own."""
+    slot_ms = max(slot_ms, gap_ms + 1)
+    rows = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+    offset = F.pmod(F.col("ts_ms"), F.lit(slot_ms))
+    own = F.col("ts_ms") - offset
+    before, after = F.when(offset < gap_ms, own - F.lit(slot_ms)), F.when(offset >= slot_ms - gap_ms, own + F.lit(slot_ms))
+    seen = rows.withColumn("_slot", F.explode(F.array_compact(F.array(own, before, after))))
+    by_time = Window.partitionBy("user_name", "_slot").orderBy(*order)
+    since, until = F.col("ts_ms") - F.lag("ts_ms").over(by_time), F.lead("ts_ms").over(by_time) - F.col("ts_ms")
+    flagged = seen.withColumn("begins", F.coalesce(since > gap_ms, F.lit(True))).withColumn("ends", F.coalesce(until > gap_ms, F.lit(True)))
+    return flagged.where(F.col("_slot") == own).drop("_slot")
+
+
 def with_session_start(
     clicks: DataFrame,
     gap_ms: int,
@@ -35,22 +55,13 @@ def with_session_start(
 ) -> DataFrame:
     """Rows with user and time, each with ``session_start_ms``: the time of the first
     row of its session."""
-    rows = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
-    ranged = time_ranges(rows, "ts_ms", rows_per_range)
-    prev = running_many(
-        ranged, [(F.col("ts_ms"), "max", "_prev_ts")], order_cols=ORDER, keys=["user_name"],
-        inclusive=False, max_group_rows=max_group_rows, keep_range=True,
-    )
-    starts = prev.withColumn(
-        "_start",
-        F.when(F.col("_prev_ts").isNull() | (F.col("ts_ms") - F.col("_prev_ts") > F.lit(gap_ms)), F.col("ts_ms")),
-    )
+    ranged = time_ranges(clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull()), "ts_ms", rows_per_range)
     out = running_many(
-        Ranged(starts, ranged.ranges, ranged.rows),
-        [(F.col("_start"), "max", "session_start_ms")],
+        Ranged(with_session_ends(ranged.df, gap_ms), ranged.ranges, ranged.rows),
+        [(F.when(F.col("begins"), F.col("ts_ms")), "max", "session_start_ms")],
         order_cols=ORDER, keys=["user_name"], max_group_rows=max_group_rows,
     )
-    return out.drop("_prev_ts", "_start")
+    return out.drop("begins", "ends")
 
 
 def session_summary(sessioned: DataFrame, gap_ms: int) -> DataFrame:

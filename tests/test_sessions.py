@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from clickwise.operators.sessions import session_summary, watermark_sessions, with_session_start
+from clickwise.operators.sessions import session_summary, watermark_sessions, with_session_ends, with_session_start
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
@@ -51,3 +51,16 @@ def test_split_user_has_the_same_sessions(spark):
 
 def test_no_clicks_no_sessions(spark):
     assert watermark_sessions(spark.createDataFrame([], SCHEMA), 10).collect() == []
+
+
+def test_first_and_last_clicks_of_sessions(spark):
+    """Slots hardly longer than the gap cut many sessions."""
+    rng = random.Random(7)
+    rows = [(i, rng.choice("aab"), "./cart", rng.randrange(-9000, 9000)) for i in range(1000)]
+    got = with_session_ends(spark.createDataFrame(rows, SCHEMA), 10, slot_ms=1).collect()
+    expected = []
+    for user in "ab":
+        mine = sorted((ts, seq) for seq, name, _, ts in rows if name == user)
+        for before, (ts, seq), after in zip([None, *mine], mine, [*mine[1:], None]):
+            expected.append((seq, before is None or ts - before[0] > 10, after is None or after[0] - ts > 10))
+    assert sorted((r.seq, r.begins, r.ends) for r in got) == sorted(expected)
