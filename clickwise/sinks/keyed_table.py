@@ -9,9 +9,9 @@ changes nothing. A bucket's rows are those of the last batch that touched it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.sinks.batches import batch_path, publish_batch, published_batches
@@ -71,21 +71,26 @@ def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _merge_batch(
-    changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str, buckets: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str, buckets: int, merged: Sequence[Column],
 ) -> None:
-    """Publish ``merge(stored rows, changes)`` for the buckets that ``changes`` touches.
+    """Publish the buckets that ``changes`` touches, with one row per key: its ``merged`` columns are aggregates over
+    the key's stored and changed rows, of which the latter have ``_new`` set.
 
     The rows that a bucket had before its last change stay too, for readers that have begun on them."""
     spark = changes.sparkSession
     if batch_id in published_batches(spark, path):
         return
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    changes = changes.persist()
+    touched = changes.agg(F.collect_set(bucket)).first()[0]
     folders = _bucket_folders(spark, path)
-    stored = [folders[b][-1] for b in touched if b in folders]
-    merged = merge(spark.read.schema(schema).parquet(*stored), changes) if stored else changes
-    publish_batch(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), path, batch_id, ["bucket"])
+    rows = changes.coalesce(buckets).withColumn("_new", F.lit(True))
+    if stored := [folders[b][-1] for b in touched if b in folders]:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(*stored).withColumn("_new", F.lit(False)))
+    # One task merges a bucket and writes it as one file. Spark doesn't adapt plans within stateful streams, so hints won't do.
+    dealt = rows.withColumn("bucket", bucket).repartitionById(buckets, "bucket")
+    publish_batch(dealt.groupBy("bucket", *keys).agg(*merged), path, batch_id, ["bucket"])
+    changes.unpersist()
     _own_folders.update(f"{batch_path(path, batch_id)}/bucket={b}" for b in touched)
     _remove_outdated(spark, [folder for b in touched for folder in folders.get(b, [])[:-1]])
 
@@ -94,12 +99,8 @@ def upsert_batch(
     changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], schema: str, buckets: int = BUCKETS
 ) -> None:
     """Merge ``changes`` (one row per changed key, holding its new values) into the table."""
-    keys = list(keys)
-
-    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select(*keys), keys, "left_anti").unionByName(new)
-
-    _merge_batch(changes, path, batch_id, keys, schema, buckets, replace)
+    newest = [F.max_by(c, "_new").alias(c) for c in changes.columns if c not in keys]
+    _merge_batch(changes, path, batch_id, list(keys), schema, buckets, newest)
 
 
 def add_counts_batch(
@@ -109,10 +110,5 @@ def add_counts_batch(
     keys = [keys] if isinstance(keys, str) else list(keys)
     types = dict(delta.dtypes)
     schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{count_col} bigint"])
-
-    def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(count_col))
-
-    _merge_batch(
-        total(delta), path, batch_id, keys, schema, buckets, lambda stored, new: total(stored.unionByName(new))
-    )
+    total = F.sum(count_col).cast("long").alias(count_col)
+    _merge_batch(delta.groupBy(*keys).agg(total), path, batch_id, keys, schema, buckets, [total])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 
 from clickwise.sinks import keyed_table as K
+from clickwise.streaming import jobs
 
 SCHEMA = "word string, cnt long"
 
@@ -47,3 +48,12 @@ def test_batch_without_rows(spark, tmp_path):
     path = str(tmp_path / "table")
     K.add_counts_batch(spark.createDataFrame([], SCHEMA), path, 0, "word")
     assert _rows(spark, path) == []
+
+
+def test_stateful_stream_writes_one_file_per_bucket(spark, tmp_path):
+    landing, path = str(tmp_path / "in"), str(tmp_path / "table")
+    spark.range(2000).selectExpr("concat('w', id) AS value").write.text(landing)
+    counts = jobs.word_counts_stream(spark.readStream.text(landing))
+    jobs.running_counts_to_table(counts, "word", path, str(tmp_path / "ck")).awaitTermination()
+    assert len(_rows(spark, path)) == 2000
+    assert len(_files(path)) == K.BUCKETS
