@@ -16,6 +16,8 @@ from clickwise.functions.tokens import space_tokens
 from clickwise.sinks.keyed_table import upsert_batch
 from clickwise.sources.tables import CLICK_SCHEMA
 
+LISTING_TASKS_CONF = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -37,7 +39,12 @@ def read_text_stream(
     """Lines of text files landing under ``landing`` (any depth), oldest file first:
     ``file_name`` relative to the folder and ``value`` without its ``\n``. With
     ``strip_cr`` a ``\r`` right before the ``\n`` counts as part of the line ending;
-    without it the ``\r`` stays in the line, as word counts of raw lines expect."""
+    without it the ``\r`` stays in the line, as word counts of raw lines expect.
+
+    Spark looks up the files of a micro-batch in a task each, which takes longer than to read small ones. The session is
+    therefore set to deal them over a few tasks per core, unless it has a setting of its own."""
+    if spark.conf.get(LISTING_TASKS_CONF, None) is None:
+        spark.conf.set(LISTING_TASKS_CONF, 4 * spark.sparkContext.defaultParallelism)
     raw = (
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
