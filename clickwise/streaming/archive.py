@@ -19,10 +19,14 @@ def cut_by_bytes(lines: DataFrame, max_bytes: int, max_group_rows: int = DEFAULT
 
     Lines are dealt out in seq order by the running sum of their bytes, newline included. A file's first line may
     begin before the cut, so cuts leave room for the longest line; only with lines over half the limit can
-    a file grow larger. A busy hour is summed up in seq ranges, not in one task."""
+    a file grow larger. A busy hour is summed up in seq ranges, not in one task. If every hour fits
+    one file, no running sum is needed."""
     size = F.octet_length("line") + F.lit(1).cast("long")
-    longest = lines.agg(F.max(size)).first()[0] or 0
-    step = max(max_bytes - longest, max_bytes // 2, 1)
+    hours = lines.groupBy("hour").agg(F.max(size).alias("longest"), F.sum(size).alias("total"))
+    longest, fullest = hours.agg(F.max("longest"), F.max("total")).first()
+    step = max(max_bytes - (longest or 0), max_bytes // 2, 1)
+    if (fullest or 0) <= step:
+        return lines.withColumn("part", F.lit(0).cast("long"))
     ends = running_many(
         seq_ranges(lines), [(size, "sum", "end")], order_cols=["seq"], keys=["hour"], max_group_rows=max_group_rows
     )

@@ -60,3 +60,10 @@ def test_busy_hour_is_cut_in_ranges(spark):
 def test_archive_without_clicks(spark, data_root, tmp_path):
     archive._archive_batch(read_clicks(spark, os.path.join(data_root, "sf0.001")).limit(0), str(tmp_path), 0, LIMIT)
     assert archive.read_archive(spark, str(tmp_path)).collect() == []
+
+
+def test_hours_that_fit_a_file_need_no_running_sum(spark):
+    lines = spark.range(400).selectExpr("id AS seq", "'x' AS line", "string(id % 3) AS hour")
+    cut = archive.cut_by_bytes(lines, 1000)
+    assert "Window" not in cut._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.part for r in cut.collect()} == {0}
