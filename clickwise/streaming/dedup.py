@@ -25,7 +25,6 @@ STATE_SCHEMA = "event_id bigint, last_arrived_at timestamp"
 
 def process_batch(batch: DataFrame, batch_id: int, state_path: str, out_path: str, horizon: str) -> None:
     spark = batch.sparkSession
-    batch.persist()
     usable = [v for v in finished_versions(spark, state_path) if v < batch_id]
     if usable:
         state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/v={usable[-1]}")
@@ -38,15 +37,12 @@ def process_batch(batch: DataFrame, batch_id: int, state_path: str, out_path: st
     kept = rows.where(previous.isNull() | (previous < limit)).select(*[f.name for f in CLICK_SCHEMA.fields])
     kept.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
     newest = batch.agg(F.max("arrived_at")).first()[0]
-    latest = (
-        batch.groupBy("event_id").agg(F.max("arrived_at").alias("last_arrived_at"))
-        .unionByName(state)
-        .groupBy("event_id").agg(F.max("last_arrived_at").alias("last_arrived_at"))
-    )
+    arrivals = batch.select("event_id", F.col("arrived_at").alias("last_arrived_at")).unionByName(state)
     if newest is not None:
-        latest = latest.where(F.col("last_arrived_at") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}"))
+        # before grouping, so that only the ids of the last stretch of time are shuffled
+        arrivals = arrivals.where(F.col("last_arrived_at") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}"))
+    latest = arrivals.groupBy("event_id").agg(F.max("last_arrived_at").alias("last_arrived_at"))
     latest.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
-    batch.unpersist()
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{state_path}/v={batch_id}/_SUCCESS")
     done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
