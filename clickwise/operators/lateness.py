@@ -21,6 +21,8 @@ from clickwise.operators.scan import prior_max, running
 from clickwise.operators.windows import last_window_start
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
+# Rows that one task takes in order: few enough that micro-batches, too, spread over the cores.
+ROWS_PER_RANGE = 500_000
 
 
 def with_watermark_after(clicks: DataFrame, delay_ms: int) -> DataFrame:
@@ -38,7 +40,7 @@ def with_watermark_after(clicks: DataFrame, delay_ms: int) -> DataFrame:
 def with_wm_before(clicks: DataFrame, delay_ms: int, mark: int | None = None) -> DataFrame:
     """Rows with ts_ms, each with ``wm_before``: the watermark it met on arrival. ``mark``
     is the largest ts_ms of clicks that came before all of these, if there were any."""
-    marked = prior_max(clicks.where(F.col("ts_ms").isNotNull()), "ts_ms", "_prior")
+    marked = prior_max(clicks.where(F.col("ts_ms").isNotNull()), "ts_ms", "_prior", rows_per_range=ROWS_PER_RANGE)
     prior = F.greatest(F.col("_prior"), F.lit(mark).cast("long"))
     return marked.withColumn("wm_before", prior - F.lit(delay_ms + 1)).drop("_prior")
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clickwise.operators.lateness import lateness_labels
 from clickwise.plans.lateness import late_side_output, late_url_counts
 from clickwise.sources.tables import read_clicks
 from clickwise.streaming.jobs import read_click_stream
@@ -36,3 +37,9 @@ def test_counts_and_quarantine_across_a_restart(spark, data_root, tmp_path):
     expected = late_url_counts(spark, tables).groupBy("url", "window_start_ms", "window_end_ms").agg(F.max("cnt"))
     assert normalized(read_counts(spark, out).collect()) == normalized(expected.collect())
     assert normalized(read_quarantine(spark, out).collect()) == normalized(late_side_output(spark, tables).collect())
+
+
+def test_labels_of_one_batch_spread_over_tasks(spark):
+    clicks = spark.range(1_200_000).selectExpr("id AS seq", "id AS ts_ms")
+    tasks = lateness_labels(clicks, 10_000, 2_000, 60_000).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > 1
