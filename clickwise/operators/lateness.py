@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.scan import prior_max, running
+from clickwise.operators.scan import BROADCAST_CARRY_ROWS, prior_max, running
 from clickwise.operators.windows import last_window_start
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
@@ -45,25 +45,59 @@ def with_wm_before(clicks: DataFrame, delay_ms: int, mark: int | None = None) ->
     return marked.withColumn("wm_before", prior - F.lit(delay_ms + 1)).drop("_prior")
 
 
+def _closing_seqs(timed: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int) -> DataFrame:
+    """For each ``window_end_ms`` E of the rows, the seqs of the first row with a time of at least E + delay
+    (``late_after``) and E + delay + lateness (``too_late_after``); null if there is none.
+
+    Rows are folded by the windows that they close, into a table bounded by the time span, not by the row count."""
+    closes = [last_window_start(F.col("ts_ms") - F.lit(d), size_ms) for d in (delay_ms, delay_ms + lateness_ms)]
+    folded = timed.groupBy("window_end_ms", closes[0].alias("_late"), closes[1].alias("_too_late")).agg(F.min("seq").alias("_seq"))
+    points = folded.selectExpr(
+        "inline(array(named_struct('at', window_end_ms, 'late', cast(null AS bigint), 'too_late', cast(null AS bigint), 'is_end', true),"
+        " named_struct('at', _late, 'late', _seq, 'too_late', null, 'is_end', false),"
+        " named_struct('at', _too_late, 'late', null, 'too_late', _seq, 'is_end', false)))"
+    ).groupBy("at").agg(F.min("late").alias("late"), F.min("too_late").alias("too_late"), F.max("is_end").alias("is_end"))
+    after = Window.orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = [F.min(c).over(after).alias(f"{c}_after") for c in ("late", "too_late")]
+    return points.select(F.col("at").alias("window_end_ms"), "is_end", *first).where("is_end").drop("is_end")
+
+
+def _statuses(timed: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, mark: int | None) -> DataFrame:
+    """Add ``status`` to rows with their windows, without putting them in order: a row is late
+    if a row that closes its window has a lower seq, or if ``mark`` had closed it before."""
+    windows = timed.agg(F.count_distinct("window_end_ms")).first()[0]
+    closing = _closing_seqs(timed, size_ms, delay_ms, lateness_ms)
+    joined = timed.join(F.broadcast(closing) if windows <= BROADCAST_CARRY_ROWS else closing, "window_end_ms")
+    closed = F.lit(mark).cast("long") - F.lit(delay_ms) >= F.col("window_end_ms")
+    gone = F.lit(mark).cast("long") - F.lit(delay_ms + lateness_ms) >= F.col("window_end_ms")
+    status = (
+        F.when(gone | (F.col("too_late_after") < F.col("seq")), F.lit(TOO_LATE))
+        .when(closed | (F.col("late_after") < F.col("seq")), F.lit(LATE))
+        .otherwise(F.lit(ON_TIME))
+    )
+    return joined.withColumn("status", status).drop("late_after", "too_late_after")
+
+
 def lateness_labels(
-    clicks: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, mark: int | None = None
+    clicks: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, mark: int | None = None, watermark: bool = True
 ) -> DataFrame:
     """Rows with ts_ms, with ``window_start_ms``, ``window_end_ms``, ``wm_before`` and
-    ``status`` for tumbling windows of ``size_ms``; ``mark`` as in :func:`with_wm_before`."""
+    ``status`` for tumbling windows of ``size_ms``; ``mark`` as in :func:`with_wm_before`.
+
+    Without ``watermark``, ``wm_before`` is left out, and rows needn't be sorted for the same statuses."""
     start = last_window_start(F.col("ts_ms"), size_ms)
+    rows = with_wm_before(clicks, delay_ms, mark) if watermark else clicks.where(F.col("ts_ms").isNotNull())
+    rows = rows.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
+    if not watermark:
+        return _statuses(rows, size_ms, delay_ms, lateness_ms, mark)
     end_1 = F.col("window_end_ms") - F.lit(1)
     wm = F.col("wm_before")
-    return (
-        with_wm_before(clicks, delay_ms, mark)
-        .withColumn("window_start_ms", start)
-        .withColumn("window_end_ms", start + F.lit(size_ms))
-        .withColumn(
-            "status",
-            F.when(wm.isNull(), F.lit(ON_TIME))
-            .when(end_1 + F.lit(lateness_ms) <= wm, F.lit(TOO_LATE))
-            .when(end_1 <= wm, F.lit(LATE))
-            .otherwise(F.lit(ON_TIME)),
-        )
+    return rows.withColumn(
+        "status",
+        F.when(wm.isNull(), F.lit(ON_TIME))
+        .when(end_1 + F.lit(lateness_ms) <= wm, F.lit(TOO_LATE))
+        .when(end_1 <= wm, F.lit(LATE))
+        .otherwise(F.lit(ON_TIME)),
     )
 
 

@@ -30,16 +30,15 @@ def process_batch(
     spark = batch.sparkSession
     earlier = [v for v in finished_versions(spark, f"{folder}/marks") if v < batch_id]
     mark = spark.read.schema(MARK_SCHEMA).parquet(f"{folder}/marks/v={earlier[-1]}").first()[0] if earlier else None
-    labelled = lateness_labels(batch, size_ms, delay_ms, lateness_ms, mark).persist()
+    labelled = lateness_labels(batch, size_ms, delay_ms, lateness_ms, mark, watermark=False)
     too_late = F.col("status") == TOO_LATE
     labelled.where(too_late).select(*CLICK_COLUMNS).write.mode("overwrite").parquet(
         f"{folder}/quarantine/batch={batch_id}"
     )
     counted = labelled.where(~too_late & F.col("url").isNotNull())
     add_counts_batch(counted.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("cnt")), f"{folder}/counts", batch_id, KEYS)
-    new_mark = labelled.agg(F.greatest(F.max("ts_ms"), F.lit(mark).cast("long")).alias("mark"))
+    new_mark = batch.agg(F.greatest(F.max("ts_ms"), F.lit(mark).cast("long")).alias("mark"))
     new_mark.write.mode("overwrite").parquet(f"{folder}/marks/v={batch_id}")
-    labelled.unpersist()
 
 
 def late_url_counts_stream(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.lateness import lateness_labels
@@ -43,3 +44,17 @@ def test_labels_of_one_batch_spread_over_tasks(spark):
     clicks = spark.range(1_200_000).selectExpr("id AS seq", "id AS ts_ms")
     tasks = lateness_labels(clicks, 10_000, 2_000, 60_000).groupBy(F.spark_partition_id()).count()
     assert tasks.count() > 1
+
+
+@pytest.mark.parametrize("mark", [None, 40_000])
+@pytest.mark.parametrize("lateness_ms", [0, 25_000, 60_000])
+def test_statuses_need_no_order(spark, mark, lateness_ms):
+    """Times that rise with seq, with every seventh row late by up to two minutes, and some without a time."""
+    time = "CASE WHEN id % 50 = 3 THEN NULL WHEN id % 7 = 0 THEN id * 100 - id * 7919 % 120000 ELSE id * 100 - id * 31 % 900 END"
+    clicks = spark.range(5000).selectExpr("id AS seq", f"{time} AS ts_ms")
+    expected = lateness_labels(clicks, 10_000, 2_000, lateness_ms, mark).drop("wm_before")
+    got = lateness_labels(clicks, 10_000, 2_000, lateness_ms, mark, watermark=False).select(*expected.columns)
+    assert normalized(got.collect()) == normalized(expected.collect())
+    assert expected.select("status").distinct().count() == (3 if lateness_ms else 2)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1  # over the few windows, not the rows
