user_session_summary: shuffle clicks once instead of five times

Symptom: The job wrote and read 622 MB of shuffle data for 93 MB of clicks.
Evidence: Clicks were shuffled by user and ten minutes to find where sessions begin, again to list busy users, again by user for the start of the session, and twice more to count different URLs.
Fix: Busy users are listed from the table itself. All other users' clicks are shuffled once, by user; sessions are found, and their clicks and URLs counted, where the clicks then lie. Users with more than a task's fair share of clicks are cut into ranges of event time and still shuffled by session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 798 s, shuffle 6.19 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 2.01 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4149 -> 3099 s, shuffle 37.60 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 12.02 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 437 MB; with hot keys, at 1 GB of input CPU 910 -> 835 s, shuffle 5.52 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.91 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +32,12 @@ DEFAULT_ROWS_PER_RANGE = 4_000_000
 DEFAULT_MAX_GROUP_ROWS = 4_000_000
 # Carry tables up to this many rows are broadcast; beyond it they are shuffle-joined.
 BROADCAST_CARRY_ROWS = 1_000_000
+# A key or range with fewer rows than this is not worth splitting.
+FEW_ROWS = 100_000
 # Stretch of time whose row counts size the ranges of a time column.
 SLOT_MS = 600_000
+# Width of a single range that holds every time.
+ALL_TIME = 2**62
 
 RANGE_COL = "_rng"
 
@@ -45,11 +49,14 @@ class Ranged:
     """A frame with a ``_rng`` column that cuts the order into ranges.
 
     ``ranges`` bounds the number of distinct ranges and ``rows`` is the row count, both
-    known when the plan is built; they size the carry table."""
+    known when the plan is built; they size the carry table. ``width`` is that of ranges of
+    time. ``whole_rows`` is set once keys with at most so many rows have a null range."""
 
     df: DataFrame
     ranges: int
     rows: int
+    width: int | None = None
+    whole_rows: int | None = None
 
 
 def seq_ranges(df: DataFrame, order_col: str = "seq", rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Ranged:
@@ -67,20 +74,34 @@ def seq_ranges(df: DataFrame, order_col: str = "seq", rows_per_range: int = DEFA
     return Ranged(df.withColumn(RANGE_COL, rng), ranges, n)
 
 
-def time_ranges(df: DataFrame, order_col: str = "ts_ms", rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Ranged:
+def fair_share(rows: int, tasks: int, most: int) -> int:
+    """The rows of one of ``tasks`` equal tasks, at most ``most``. A key or range with more of them
+    makes its task larger than the others."""
+    return min(most, max(FEW_ROWS, rows // tasks))
+
+
+def time_ranges(
+    df: DataFrame,
+    order_col: str = "ts_ms",
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    least_width: int = 1,
+    tasks: int = 1,
+) -> Ranged:
     """Cut an integer time column into ranges of equal width, named by their start.
 
     Exact row counts per ten minutes size the width, so that the densest stretch is cut
     into ranges of about ``rows_per_range`` rows; a few broken clocks far away only add
-    their own ranges. Equal values always share a range."""
+    their own ranges. Equal values always share a range, and none is narrower than
+    ``least_width``. Ranges also stay within the fair share of one of ``tasks``."""
     value = F.col(order_col)
     per_slot = df.where(value.isNotNull()).groupBy((value - F.pmod(value, F.lit(SLOT_MS))).alias("_slot")).count()
     rows, slots, densest = per_slot.agg(F.sum("count"), F.count(F.lit(1)), F.max("count")).first()
+    rows_per_range = fair_share(rows or 0, tasks, rows_per_range)
     if not rows or rows <= rows_per_range:
-        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, rows or 0)
-    width = max(1, SLOT_MS * rows_per_range // densest)
+        return Ranged(df.withColumn(RANGE_COL, F.lit(0).cast("long")), 1, rows or 0, ALL_TIME)
+    width = max(least_width, SLOT_MS * rows_per_range // densest)
     ranges = slots * (SLOT_MS // width + 2)
-    return Ranged(df.withColumn(RANGE_COL, value - F.pmod(value, F.lit(width))), ranges, rows)
+    return Ranged(df.withColumn(RANGE_COL, value - F.pmod(value, F.lit(width))), ranges, rows, width)
 
 
 def value_ranges(df: DataFrame, range_expr: Column, ranges_bound: int, rows: int) -> Ranged:
@@ -88,6 +109,27 @@ def value_ranges(df: DataFrame, range_expr: Column, ranges_bound: int, rows: int
     return Ranged(df.withColumn(RANGE_COL, range_expr), ranges_bound, rows)
 
 
+def only_busy_keys(ranged: Ranged, keys: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> Ranged:
+    """Keep ranges only for keys with more than ``max_group_rows`` rows. The rows of any other key
+    fit one task; they get a null range and so stay together.
+
+    At most rows / max_group_rows keys can be busy, so the broadcast list of them has a proven
+    size bound."""
+    busy = (
+        ranged.df.groupBy(*keys)
+        .count()
+        .where(F.col("count") > max_group_rows)
+        .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot"))
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
+    df = (
+        ranged.df.join(F.broadcast(busy), cond, "left")
+        .withColumn(RANGE_COL, F.when(F.col("_hot"), F.col(RANGE_COL)))
+        .drop("_hot", *[f"_hk{i}" for i in range(len(keys))])
+    )
+    return replace(ranged, df=df, whole_rows=max_group_rows)
+
+
 def _combine(fn: str, carry: Column, local: Column) -> Column:
     if fn == "max":
         return F.greatest(carry, local)
@@ -111,31 +153,15 @@ def running_many(
     (and this row itself when ``inclusive``). Nulls are skipped; with no such row the
     result is null. ``order_cols`` must order rows totally, and the ``_rng`` column of
     ``ranged`` must not decrease along that order. Values may be structs ("max by").
-    With ``keep_range`` the range column stays, so that a second scan can reuse it."""
+    With ``keep_range`` the range column stays, so that a second scan can reuse it.
+    A ``ranged`` from :func:`only_busy_keys` is taken as it is."""
     keys = list(keys)
-    df = ranged.df
+    if keys and ranged.whole_rows is None:
+        ranged = only_busy_keys(ranged, keys, max_group_rows)
     vals = [f"_v{i}" for i in range(len(specs))]
-    work = df.select("*", *[v.alias(name) for (v, _, _), name in zip(specs, vals)])
-
-    if keys:
-        # Keys whose rows fit one task keep a single window group (null range); hot keys
-        # are split by order range. At most rows / max_group_rows keys can be hot, so the
-        # broadcast list of hot keys has a proven size bound.
-        hot = (
-            work.groupBy(*keys)
-            .count()
-            .where(F.col("count") > max_group_rows)
-            .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot"))
-        )
-        cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
-        work = (
-            work.join(F.broadcast(hot), cond, "left")
-            .withColumn(RANGE_COL, F.when(F.col("_hot"), F.col(RANGE_COL)))
-            .drop("_hot", *[f"_hk{i}" for i in range(len(keys))])
-        )
-        per_range = work.where(F.col(RANGE_COL).isNotNull())
-    else:
-        per_range = work
+    work = ranged.df.select("*", *[v.alias(name) for (v, _, _), name in zip(specs, vals)])
+
+    per_range = work.where(F.col(RANGE_COL).isNotNull()) if keys else work
 
     # Exclusive prefix over ranges: one row per (key, range).
     before = Window.partitionBy(*keys).orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -151,8 +177,8 @@ def running_many(
     cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
     cond.append(F.col(RANGE_COL) == F.col("_crng"))
     # The carry table has at most (number of hot keys) x ranges rows, and there are at
-    # most rows / max_group_rows hot keys; broadcast it only under that proven bound.
-    carry_rows_bound = ranged.ranges * (math.ceil(ranged.rows / max_group_rows) if keys else 1)
+    # most rows / whole_rows hot keys; broadcast it only under that proven bound.
+    carry_rows_bound = ranged.ranges * (math.ceil(ranged.rows / ranged.whole_rows) if keys else 1)
     right = F.broadcast(carry) if carry_rows_bound <= BROADCAST_CARRY_ROWS else carry
     joined = work.join(right, cond, "left").drop("_crng", *[f"_ck{i}" for i in range(len(keys))])
 

@@ -2,14 +2,15 @@
 
 Per user, rows sorted by (ts_ms, seq) start a new session when the gap to the
 previous row's time exceeds the gap (a gap of exactly the gap stays in the session).
-Rows are compared with their neighbours inside slots of time. The start of the current
-session is then a keyed running scan over ranges of event time sized by exact counts. So a
-hot user's rows are split across tasks instead of being sorted in one.
+Clicks are shuffled once, by user. Only users with more clicks than a task's fair share are
+cut into ranges of event time, sized by exact counts, so that their clicks spread over tasks.
+The start of the current session is then a keyed running scan over those ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from clickwise.operators.scan import (
     DEFAULT_MAX_GROUP_ROWS,
     DEFAULT_ROWS_PER_RANGE,
+    RANGE_COL,
     SLOT_MS,
-    Ranged,
+    fair_share,
+    only_busy_keys,
     prior_max,
     running_many,
     time_ranges,
@@ -30,21 +33,26 @@ ORDER = ["ts_ms", "seq"]
 LOWEST_MARK = -(2**63)
 
 
-def with_session_ends(clicks: DataFrame, gap_ms: int, slot_ms: int = SLOT_MS, order: Sequence[str] = ORDER) -> DataFrame:
+def with_session_ends(
+    clicks: DataFrame, gap_ms: int, slot_ms: int = SLOT_MS, order: Sequence[str] = ORDER, slot_col: str | None = None
+) -> DataFrame:
     """Rows with user and time, with ``begins`` and ``ends``: whether each is the first or last of its session.
 
     Only rows within ``gap_ms`` decide that. So time is cut into slots that also see the rows up to a gap away
-    on either side, and a busy user's slots are sorted in tasks of their own."""
+    on either side, and a busy user's slots are sorted in tasks of their own. ``slot_col`` can name a column
+    with the start of each row's slot, null for users who are not cut; the result then lies by user and slot."""
     slot_ms = max(slot_ms, gap_ms + 1)
     rows = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
-    offset = F.pmod(F.col("ts_ms"), F.lit(slot_ms))
-    own = F.col("ts_ms") - offset
+    own = F.col(slot_col) if slot_col else F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slot_ms))
+    offset = F.col("ts_ms") - own
     before, after = F.when(offset < gap_ms, own - F.lit(slot_ms)), F.when(offset >= slot_ms - gap_ms, own + F.lit(slot_ms))
-    seen = rows.withColumn("_slot", F.explode(F.array_compact(F.array(own, before, after))))
+    slots = F.when(own.isNotNull(), F.array_compact(F.array(own, before, after)))
+    seen = rows.withColumn("_slot", F.explode_outer(slots))
     by_time = Window.partitionBy("user_name", "_slot").orderBy(*order)
     since, until = F.col("ts_ms") - F.lag("ts_ms").over(by_time), F.lead("ts_ms").over(by_time) - F.col("ts_ms")
     flagged = seen.withColumn("begins", F.coalesce(since > gap_ms, F.lit(True))).withColumn("ends", F.coalesce(until > gap_ms, F.lit(True)))
-    return flagged.where(F.col("_slot") == own).drop("_slot")
+    kept = flagged.where(F.col("_slot").eqNullSafe(own))
+    return kept.drop(slot_col).withColumnRenamed("_slot", slot_col) if slot_col else kept.drop("_slot")
 
 
 def with_session_start(
@@ -54,23 +62,43 @@ def with_session_start(
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Rows with user and time, each with ``session_start_ms``: the time of the first
-    row of its session."""
-    ranged = time_ranges(clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull()), "ts_ms", rows_per_range)
+    row of its session.
+
+    The result lies by user and range. The range column stays, null for users who are not cut."""
+    rows = clicks.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+    tasks = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = time_ranges(rows, "ts_ms", rows_per_range, gap_ms + 1, tasks)
+    ranged = only_busy_keys(ranged, ["user_name"], fair_share(ranged.rows, tasks, max_group_rows))
     out = running_many(
-        Ranged(with_session_ends(ranged.df, gap_ms), ranged.ranges, ranged.rows),
+        replace(ranged, df=with_session_ends(ranged.df, gap_ms, ranged.width, slot_col=RANGE_COL)),
         [(F.when(F.col("begins"), F.col("ts_ms")), "max", "session_start_ms")],
-        order_cols=ORDER, keys=["user_name"], max_group_rows=max_group_rows,
+        order_cols=ORDER, keys=["user_name"], keep_range=True,
     )
     return out.drop("begins", "ends")
 
 
 def session_summary(sessioned: DataFrame, gap_ms: int) -> DataFrame:
-    """One row per session: bounds, clicks and distinct non-null URLs."""
-    return sessioned.groupBy("user_name", "session_start_ms").agg(
+    """One row per session: bounds, clicks and distinct non-null URLs.
+
+    Sessions of users who are not cut lie in one task each. There, clicks are sorted by URL within the session:
+    the last one's row number counts clicks and its dense rank URLs, without another shuffle or a table of
+    URLs in memory. Only clicks of busy users are shuffled again."""
+    uncut = F.col(RANGE_COL).isNull()
+    by_url = Window.partitionBy("user_name", RANGE_COL, "session_start_ms").orderBy(F.col("url").asc_nulls_last())
+    so_far = by_url.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = sessioned.where(uncut).select(
+        "user_name", "session_start_ms",
+        (F.max("ts_ms").over(so_far) + F.lit(gap_ms)).alias("session_end_ms"),
+        F.row_number().over(by_url).cast("long").alias("clicks"),
+        (F.dense_rank().over(by_url) - F.col("url").isNull().cast("int")).cast("long").alias("distinct_urls"),
+        F.lead(F.lit(False), 1, True).over(by_url).alias("last"),
+    )
+    busy = sessioned.where(~uncut).groupBy("user_name", "session_start_ms").agg(
         (F.max("ts_ms") + F.lit(gap_ms)).alias("session_end_ms"),
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("url").alias("distinct_urls"),
     )
+    return counted.where("last").drop("last").unionByName(busy)
 
 
 def session_paths(sessioned: DataFrame) -> DataFrame:

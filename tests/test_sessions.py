@@ -49,6 +49,53 @@ def test_split_user_has_the_same_sessions(spark):
     assert sorted(whole) == sorted(split)
 
 
+def _sessions(rows, gap):
+    """Per user and session start, the session's clicks as (ts_ms, seq, url) in order."""
+    found, last = {}, {}
+    for ts, seq, user, url in sorted(((ts, seq, user, url) for seq, user, url, ts in rows if user and ts is not None), key=lambda r: r[:2]):
+        start, before = last.get(user, (ts, ts))
+        start = start if ts - before <= gap else ts
+        last[user] = start, ts
+        found.setdefault((user, start), []).append((ts, seq, url))
+    return found
+
+
+def _odd_clicks():
+    """Clicks with nulls, equal times and rows that come twice; one user makes half of them."""
+    rng = random.Random(8)
+    rows = [
+        (i, rng.choice(["a", "a", "a", "b", "c", None]), rng.choice(["./x", "./y", "./z", None]), rng.choice([None, *[rng.randrange(-60_000, 900_000)] * 9]))
+        for i in range(1500)
+    ]
+    return rows + rows[::7]
+
+
+def _shuffles(df):
+    """How often the rows of the first table in the plan are shuffled."""
+    node, found = df._jdf.queryExecution().executedPlan().initialPlan(), 0
+    while node.children().size():
+        found += node.nodeName() == "Exchange"
+        node = node.children().head()
+    return found
+
+
+@pytest.mark.parametrize("limits", [{}, {"rows_per_range": 40, "max_group_rows": 300}, {"max_group_rows": 300}])
+def test_summary_of_odd_clicks(spark, limits):
+    """The same whether no user is cut into ranges or the busiest one is."""
+    rows = _odd_clicks()
+    got = session_summary(with_session_start(spark.createDataFrame(rows, SCHEMA), 2000, **limits), 2000)
+    expected = [
+        (user, start, clicks[-1][0] + 2000, len(clicks), len({url for _, _, url in clicks} - {None}))
+        for (user, start), clicks in _sessions(rows, 2000).items()
+    ]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_summary_shuffles_clicks_once(spark):
+    clicks = spark.createDataFrame(_odd_clicks(), SCHEMA)
+    assert _shuffles(session_summary(with_session_start(clicks, 2000), 2000)) == 1
+
+
 def test_no_clicks_no_sessions(spark):
     assert watermark_sessions(spark.createDataFrame([], SCHEMA), 10).collect() == []
 
