@@ -102,11 +102,14 @@ def session_summary(sessioned: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def session_paths(sessioned: DataFrame) -> DataFrame:
-    """One row per session with its URLs in (ts_ms, seq) order; nulls stay as elements."""
+    """One row per session with its URLs in (ts_ms, seq) order; nulls stay as elements.
+
+    Sessions of users who are not cut are put together where they lie, only others are shuffled."""
+    uncut = F.col(RANGE_COL).isNull()
     steps = F.array_sort(F.collect_list(F.struct("ts_ms", "seq", "url")))
-    return sessioned.groupBy("user_name", "session_start_ms").agg(
-        F.transform(steps, lambda s: s["url"]).alias("urls")
-    )
+    urls = F.transform(steps, lambda s: s["url"]).alias("urls")
+    whole = sessioned.where(uncut).groupBy("user_name", RANGE_COL, "session_start_ms").agg(urls).drop(RANGE_COL)
+    return whole.unionByName(sessioned.where(~uncut).groupBy("user_name", "session_start_ms").agg(urls))
 
 
 def watermark_sessions(

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from clickwise.operators.sessions import session_summary, watermark_sessions, with_session_ends, with_session_start
+from clickwise.operators.sessions import session_paths, session_summary, watermark_sessions, with_session_ends, with_session_start
 
 SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
 
@@ -91,6 +91,21 @@ def test_summary_of_odd_clicks(spark, limits):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("limits", [{}, {"rows_per_range": 40, "max_group_rows": 300}])
+def test_paths_of_odd_clicks(spark, limits):
+    """Null URLs and repeated rows stay in the path, also of a user cut into ranges."""
+    rows = _odd_clicks()
+    got = session_paths(with_session_start(spark.createDataFrame(rows, SCHEMA), 2000, **limits)).collect()
+    expected = {key: [url for _, _, url in clicks] for key, clicks in _sessions(rows, 2000).items()}
+    assert len(got) == len(expected)
+    assert {(r.user_name, r.session_start_ms): r.urls for r in got} == expected
+
+
+def test_paths_shuffle_clicks_once(spark):
+    clicks = spark.createDataFrame(_odd_clicks(), SCHEMA)
+    assert _shuffles(session_paths(with_session_start(clicks, 2000))) == 1
+
+
 def test_summary_shuffles_clicks_once(spark):
     clicks = spark.createDataFrame(_odd_clicks(), SCHEMA)
     assert _shuffles(session_summary(with_session_start(clicks, 2000), 2000)) == 1
