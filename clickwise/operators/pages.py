page_transitions: make page views once and shuffle each value once

Symptom: The job wrote 811 MB and read 1292 MB of shuffle data for 93 MB of clicks.
Evidence: Page views, which take a shuffle of all clicks by event (225 MB), were made twice, the first time only to count them per ten minutes. The second shuffle, by user, held time, position and page of each click twice, by themselves and in a struct (285 MB).
Fix: Ranges of time and busy users are counted on the clicks themselves. Views are shuffled by user before the struct is built. Users with more than a task's fair share of clicks are cut into ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 772 s, shuffle 8.15 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.04 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4463 -> 2971 s, shuffle 50.55 -> 29.55 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 6.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 520 -> 470 MB; with hot keys, at 1 GB of input CPU 905 -> 751 s, shuffle 7.73 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.99 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.scan import DEFAULT_MAX_GROUP_ROWS, DEFAULT_ROWS_PER_RANGE, running_many, time_ranges
+from clickwise.operators.scan import (
+    DEFAULT_MAX_GROUP_ROWS,
+    DEFAULT_ROWS_PER_RANGE,
+    RANGE_COL,
+    fair_share,
+    only_busy_keys,
+    running_many,
+    time_ranges,
+)
 from clickwise.operators.sessions import ORDER, with_session_ends
 
 
@@ -21,15 +31,21 @@ def transitions(
     gap_ms: int,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Per pair of pages: how often the second directly followed the first within ``gap_ms``,
     and which share of all steps from the first page that is.
 
     The click before is the largest (ts_ms, seq) among the user's earlier ones, so a busy
-    user's clicks spread over ranges like in any running value."""
+    user's clicks spread over ranges like in any running value. ``sized_by`` can name the clicks that
+    ``views`` come from: counting those for the ranges is cheaper than making the views once more."""
+    tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = time_ranges(views, "ts_ms", rows_per_range, tasks=tasks, sized_by=sized_by)
+    ranged = only_busy_keys(ranged, ["user_name"], fair_share(ranged.rows, tasks, max_group_rows), sized_by)
+    # Views are shuffled here, before the struct repeats their values.
+    by_user = replace(ranged, df=ranged.df.repartition("user_name", RANGE_COL))
     stepped = running_many(
-        time_ranges(views, "ts_ms", rows_per_range), [(F.struct("ts_ms", "seq", "url"), "max", "before")],
-        order_cols=ORDER, keys=["user_name"], inclusive=False, max_group_rows=max_group_rows,
+        by_user, [(F.struct("ts_ms", "seq", "url"), "max", "before")], order_cols=ORDER, keys=["user_name"], inclusive=False
     )
     pairs = (
         stepped.where(F.col("ts_ms") - F.col("before.ts_ms") <= gap_ms)

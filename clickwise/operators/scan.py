@@ -86,15 +86,18 @@ def time_ranges(
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     least_width: int = 1,
     tasks: int = 1,
+    sized_by: DataFrame | None = None,
 ) -> Ranged:
     """Cut an integer time column into ranges of equal width, named by their start.
 
     Exact row counts per ten minutes size the width, so that the densest stretch is cut
     into ranges of about ``rows_per_range`` rows; a few broken clocks far away only add
     their own ranges. Equal values always share a range, and none is narrower than
-    ``least_width``. Ranges also stay within the fair share of one of ``tasks``."""
+    ``least_width``. Ranges also stay within the fair share of one of ``tasks``.
+    ``sized_by`` can name a frame that is cheaper to count and holds no fewer rows at any time."""
     value = F.col(order_col)
-    per_slot = df.where(value.isNotNull()).groupBy((value - F.pmod(value, F.lit(SLOT_MS))).alias("_slot")).count()
+    counted = df if sized_by is None else sized_by
+    per_slot = counted.where(value.isNotNull()).groupBy((value - F.pmod(value, F.lit(SLOT_MS))).alias("_slot")).count()
     rows, slots, densest = per_slot.agg(F.sum("count"), F.count(F.lit(1)), F.max("count")).first()
     rows_per_range = fair_share(rows or 0, tasks, rows_per_range)
     if not rows or rows <= rows_per_range:
@@ -109,14 +112,21 @@ def value_ranges(df: DataFrame, range_expr: Column, ranges_bound: int, rows: int
     return Ranged(df.withColumn(RANGE_COL, range_expr), ranges_bound, rows)
 
 
-def only_busy_keys(ranged: Ranged, keys: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> Ranged:
+def only_busy_keys(
+    ranged: Ranged,
+    keys: Sequence[str],
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    sized_by: DataFrame | None = None,
+) -> Ranged:
     """Keep ranges only for keys with more than ``max_group_rows`` rows. The rows of any other key
-    fit one task; they get a null range and so stay together.
+    fit one task; they get a null range and so stay together. ``sized_by`` can name a frame that is
+    cheaper to count and holds no fewer rows of any key.
 
     At most rows / max_group_rows keys can be busy, so the broadcast list of them has a proven
     size bound."""
+    counted = ranged.df if sized_by is None else sized_by
     busy = (
-        ranged.df.groupBy(*keys)
+        counted.groupBy(*keys)
         .count()
         .where(F.col("count") > max_group_rows)
         .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot"))

@@ -14,7 +14,8 @@ from clickwise.sources.tables import read_clicks
 
 def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each page follows each other page within a session, and with what share."""
-    return P.transitions(P.page_views(read_clicks(spark, tables_dir)), GAP_MS)
+    clicks = read_clicks(spark, tables_dir)
+    return P.transitions(P.page_views(clicks), GAP_MS, sized_by=clicks)
 
 
 def page_entry_exit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
